@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ def with_row_index(
     NULL and NaN sort last in either direction. Rows tied on every order
     column are numbered in input order. The new column comes first.
 
-    Plan: one range exchange and per-partition sort of the rows; a second,
-    narrow pass over the sort keys alone counts rows per range (no sort); the
+    Plan: one range exchange and per-partition sort of the rows, persisted on
+    executor disks; a count per range read from those same partitions; the
     per-range offsets, one row per partition, are broadcast. The partition
     count ``num_partitions`` (default ``spark.sql.shuffle.partitions``) should
     keep one range within a task's memory at the table's size.
@@ -50,22 +51,21 @@ def with_row_index(
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     sort_keys = sort_columns(keyed, order) + [F.col(tie).asc()]
     # An explicit partition count keeps adaptive execution from coalescing
-    # this exchange, so partition i is the same key range in both branches.
-    ranged = keyed.repartitionByRange(n, *sort_keys)
-    counts = (
-        ranged.select(F.spark_partition_id().cast("bigint").alias(part))
-        .groupBy(part)
-        .agg(F.count(F.lit(1)).alias("__kl_n"))
+    # the range exchange. The numbered rows are persisted so the per-range
+    # counts and the numbering read the very same partitions; a lost cached
+    # block is recomputed from the same range partitioner.
+    numbered = (
+        keyed.repartitionByRange(n, *sort_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumn(mid, F.monotonically_increasing_id())
+        .withColumn(part, F.shiftright(F.col(mid), _PARTITION_SHIFT))
+        .persist(StorageLevel.DISK_ONLY)
     )
+    counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__kl_n"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         part, F.coalesce(F.sum("__kl_n").over(before), F.lit(0)).alias(base)
     )
-    numbered = (
-        ranged.sortWithinPartitions(*sort_keys)
-        .withColumn(mid, F.monotonically_increasing_id())
-        .withColumn(part, F.shiftright(F.col(mid), _PARTITION_SHIFT))
-    )
     position = F.col(base) + F.col(mid).bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(start)
     out = numbered.join(F.broadcast(offsets), part).withColumn(name, position.cast("bigint"))
     return out.select(name, *df.columns)
