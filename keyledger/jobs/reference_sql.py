@@ -36,6 +36,7 @@ LEFT = _list(LEFT_MEASURES)
 RIGHT = _list(RIGHT_MEASURES)
 ALL = _list(MEASURES)
 ROUNDED = ", ".join(f"{_to_long(m)} AS {m}" for m in MEASURES)
+ALL_ID = "ID, " + ALL
 
 TARGET_CTE = (
     f"target AS (SELECT l.ID, {_list(LEFT_MEASURES, 'l.')}, {_list(RIGHT_MEASURES, 'r.')} "
@@ -341,3 +342,215 @@ ORACLES = {
     "bulk_load_keyed_table": TARGET,
     "upsert_jdbc": DAY_UPSERT,
 }
+
+
+# ---------------------------------------------------------------------------
+# Drop files, parsed in SQL from the lines table ``drop_lines``.
+# ---------------------------------------------------------------------------
+
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_INTEGER = r"[+-]?[0-9]+"
+_CSV_NULLS = "('', 'NA', 'N/A', 'null', 'NaN', 'nan')"
+_FWF_NULLS = "('', 'NaN')"
+DROP_COLUMNS = ["ID", *MEASURES]
+
+
+def _suffix(path: str = "path") -> str:
+    return f"regexp_extract({path}, '\\.([^./]*)$', 1)"
+
+
+def _clean_lines(suffix: str) -> str:
+    return (
+        "clean AS (SELECT path, line_no, line FROM (SELECT path, line_no, "
+        "CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^' || chr(65279), '') "
+        "ELSE regexp_replace(line, '\\r$', '') END AS line FROM drop_lines "
+        f"WHERE {_suffix()} = '{suffix}') WHERE line <> '')"
+    )
+
+
+def _unquote(x: str) -> str:
+    return f"trim(regexp_replace(trim({x}), '^\"(.*)\"$', '\\1'))"
+
+
+def _delimited_parsed(sep: str | None) -> str:
+    """CTEs ``clean, hdr, dat`` for .csv files: header names and cleaned fields per data line."""
+    sep_expr = "CASE WHEN contains(line, ';') THEN ';' ELSE ',' END" if sep is None else f"'{sep}'"
+    cleaned = f"CASE WHEN {_unquote('x')} IN {_CSV_NULLS} THEN NULL ELSE {_unquote('x')} END"
+    return (
+        _clean_lines("csv")
+        + f", hdr AS (SELECT path, sep, list_transform(string_split(line, sep), lambda x: {_unquote('x')}) AS names "
+        f"FROM (SELECT path, line, {sep_expr} AS sep FROM clean WHERE line_no = 1)), "
+        "dat AS (SELECT c.path, c.line_no, h.names, "
+        f"list_transform(string_split(c.line, h.sep), lambda x: {cleaned}) AS f "
+        "FROM clean c JOIN hdr h ON c.path = h.path WHERE c.line_no > 1), "
+        "chk AS (SELECT *, CASE WHEN coalesce(list_position(names, 'ID'), 0) > 0 "
+        "THEN f[list_position(names, 'ID')] END AS id_text FROM dat), "
+        "judged AS (SELECT *, (len(f) <> len(names) "
+        f"OR list_bool_or(list_transform(f, lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '{_NUMBER}'))) "
+        f"OR (id_text IS NOT NULL AND (NOT regexp_full_match(id_text, '{_INTEGER}') "
+        "OR TRY_CAST(id_text AS BIGINT) IS NULL))) AS bad FROM chk)"
+    )
+
+
+def _bound(name: str, kind: str) -> str:
+    pos = f"list_position(names, '{name}')"
+    return f"TRY_CAST(CASE WHEN coalesce({pos}, 0) > 0 THEN f[{pos}] END AS {kind}) AS {name}"
+
+
+def _has_all(cols) -> str:
+    return " AND ".join(f"list_contains(names, '{c}')" for c in cols)
+
+
+def _delimited_rows(sep: str | None, columns, required=None, label: bool = False) -> str:
+    req = list(columns if required is None else required)
+    typed = ", ".join(_bound(c, "BIGINT" if c == "ID" else "DOUBLE") for c in columns)
+    lab = (
+        f"CASE WHEN regexp_full_match(f[1], '{_INTEGER}') THEN TRY_CAST(f[1] AS BIGINT) END AS row_label, "
+        if label
+        else ""
+    )
+    return (
+        f"WITH {_delimited_parsed(sep)} SELECT path, line_no, {lab}{typed} FROM judged "
+        f"WHERE NOT bad AND {_has_all(req)}"
+    )
+
+
+def _fwf_parsed() -> str:
+    """CTEs for .fwf files: inferred runs, header names, and cleaned named fields per data line."""
+    return (
+        "sample AS (SELECT path, line_no, CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), "
+        "'^' || chr(65279), '') ELSE regexp_replace(line, '\\r$', '') END AS line FROM drop_lines "
+        f"WHERE {_suffix()} = 'fwf' AND line_no <= 100), "
+        "occ AS (SELECT DISTINCT path, pos FROM (SELECT path, line, unnest(range(length(line))) AS pos FROM sample "
+        "WHERE length(line) > 0) WHERE substr(line, pos + 1, 1) <> ' '), "
+        "runs AS (SELECT path, min(pos) AS start, max(pos) + 1 AS stop FROM (SELECT path, pos, "
+        "pos - row_number() OVER (PARTITION BY path ORDER BY pos) AS grp FROM occ) GROUP BY path, grp), "
+        "layout AS (SELECT r.path, r.start, r.stop, coalesce(trim(substr(s.line, r.start + 1, r.stop - r.start)), '') AS name, "
+        "row_number() OVER (PARTITION BY r.path ORDER BY r.start) - 1 AS col_index "
+        "FROM runs r LEFT JOIN sample s ON s.path = r.path AND s.line_no = 1), "
+        "names AS (SELECT path, list_sort(list(name) FILTER (WHERE name <> '')) AS names FROM layout GROUP BY path), "
+        + _clean_lines("fwf").replace("clean AS", "fclean AS")
+        + ", cells AS (SELECT c.path, c.line_no, l.name, "
+        f"CASE WHEN trim(substr(c.line, l.start + 1, l.stop - l.start)) IN {_FWF_NULLS} THEN NULL "
+        "ELSE trim(substr(c.line, l.start + 1, l.stop - l.start)) END AS v "
+        "FROM fclean c JOIN layout l ON c.path = l.path WHERE c.line_no > 1 AND l.name <> ''), "
+        "fwide AS (SELECT path, line_no, "
+        + ", ".join(f"max(v) FILTER (WHERE name = '{c}') AS {c}" for c in DROP_COLUMNS)
+        + ", bool_or(name <> 'ID' AND v IS NOT NULL AND NOT regexp_full_match(v, "
+        f"'{_NUMBER}')) AS bad_value FROM cells GROUP BY path, line_no), "
+        "fjudged AS (SELECT w.*, (bad_value OR ID IS NULL OR NOT regexp_full_match(ID, "
+        f"'{_INTEGER}') OR TRY_CAST(ID AS BIGINT) IS NULL) AS bad FROM fwide w JOIN names n ON w.path = n.path "
+        f"WHERE n.names = {_sorted_list(DROP_COLUMNS)})"
+    )
+
+
+def _sorted_list(cols) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in sorted(cols)) + "]"
+
+
+def _fwf_rows() -> str:
+    typed = ", ".join(
+        f"TRY_CAST({c} AS {'BIGINT' if c == 'ID' else 'DOUBLE'}) AS {c}" for c in DROP_COLUMNS
+    )
+    return f"SELECT path, line_no, {typed} FROM fjudged WHERE NOT bad"
+
+
+CSV_REQUESTED_COLUMNS = _delimited_rows(",", ["ID", "A", "Q"])
+
+CSV_LABELLED_FILES = (
+    _delimited_rows(",", DROP_COLUMNS, label=True)
+    + " AND path IN (SELECT path FROM hdr WHERE names[1] = '')"
+)
+
+CSV_BOUND_BY_NAME = _delimited_rows(",", DROP_COLUMNS)
+
+FWF_ROWS = f"WITH {_fwf_parsed()} {_fwf_rows()}"
+
+FWF_LAYOUT = f"WITH {_fwf_parsed()} SELECT path, col_index::INTEGER AS col_index, start::INTEGER AS start, stop::INTEGER AS stop, name FROM layout"
+
+ROWS_BY_SUFFIX = (
+    f"WITH {_delimited_parsed(',')}, {_fwf_parsed()} "
+    f"SELECT path, line_no, {', '.join(_bound(c, 'BIGINT' if c == 'ID' else 'DOUBLE') for c in DROP_COLUMNS)} "
+    f"FROM judged WHERE NOT bad AND {_has_all(DROP_COLUMNS)} UNION ALL {_fwf_rows()}"
+)
+
+_AUTO_SEP_ROWS = (
+    f"WITH {_delimited_parsed(None)}, {_fwf_parsed()}, rows AS ("
+    f"SELECT path, line_no, {', '.join(_bound(c, 'BIGINT' if c == 'ID' else 'DOUBLE') for c in DROP_COLUMNS)} "
+    f"FROM judged WHERE NOT bad AND {_has_all(DROP_COLUMNS)} UNION ALL {_fwf_rows()}), "
+    "dated AS (SELECT path, line_no, TRY_CAST(regexp_extract(path, 'new_data_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) "
+    f"AS drop_date, {ALL_ID} FROM rows) "
+)
+
+INGESTED_DROP_ROWS = _AUTO_SEP_ROWS + "SELECT * FROM dated"
+
+BACKFILLED_TARGET = (
+    _AUTO_SEP_ROWS.replace("WITH ", f"WITH {TARGET_CTE}, ", 1)
+    + ", win AS (SELECT * FROM dated WHERE ID IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC, line_no DESC, path DESC) = 1) "
+    "SELECT * FROM target WHERE ID NOT IN (SELECT ID FROM win) "
+    f"UNION ALL SELECT ID, {ROUNDED} FROM win"
+)
+
+
+def day_file_upsert(run_date: str = RUN_DATE) -> str:
+    """The target after upserting the rows of ``new_data_<run_date>.csv`` files."""
+    return (
+        f"WITH {TARGET_CTE}, {_delimited_parsed(None)}, rows AS ("
+        f"SELECT path, line_no, {', '.join(_bound(c, 'BIGINT' if c == 'ID' else 'DOUBLE') for c in DROP_COLUMNS)} "
+        f"FROM judged WHERE NOT bad AND {_has_all(DROP_COLUMNS)} "
+        f"AND path LIKE '%new_data_{run_date}.csv'), "
+        "win AS (SELECT * FROM rows WHERE ID IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY line_no DESC, path DESC) = 1) "
+        "SELECT * FROM target WHERE ID NOT IN (SELECT ID FROM win) "
+        f"UNION ALL SELECT ID, {ROUNDED} FROM win"
+    )
+
+
+DAY_FILE_UPSERT = day_file_upsert()
+
+CSV_COLUMN_TYPES = (
+    f"WITH {_delimited_parsed(None)}, cells AS (SELECT path, unnest(range(len(f))) AS i, unnest(f) AS v "
+    "FROM dat WHERE len(f) = len(names)), kinds AS (SELECT path, i, count(v) AS n, "
+    f"count(v) FILTER (WHERE regexp_full_match(v, '{_INTEGER}')) AS n_int, "
+    f"count(v) FILTER (WHERE regexp_full_match(v, '{_NUMBER}')) AS n_num FROM cells GROUP BY path, i), "
+    "cols AS (SELECT path, unnest(range(len(names))) AS i, unnest(names) AS name FROM hdr) "
+    "SELECT c.path, c.i::INTEGER AS col_index, c.name, CASE WHEN coalesce(k.n, 0) = 0 THEN 'double' "
+    "WHEN k.n_int = k.n THEN 'bigint' WHEN k.n_num = k.n THEN 'double' ELSE 'string' END AS type "
+    "FROM cols c LEFT JOIN kinds k ON c.path = k.path AND c.i = k.i"
+)
+
+FILE_CHECKS = (
+    f"WITH {_delimited_parsed(None)}, {_fwf_parsed()}, "
+    "files AS (SELECT DISTINCT path, regexp_extract(path, '\\.([^./]*)$', 1) AS suffix FROM drop_lines), "
+    "allclean AS (SELECT path, line_no FROM (SELECT path, line_no, regexp_replace(line, '\\r$', '') AS line FROM drop_lines) "
+    "WHERE line <> '' AND line_no > 1), "
+    "datacount AS (SELECT path, count(*) AS n FROM allclean GROUP BY path), "
+    "csvnames AS (SELECT path, list_sort(list_filter(names, lambda x: x <> '')) AS names FROM hdr), "
+    "allnames AS (SELECT * FROM csvnames UNION ALL SELECT * FROM names), "
+    "badcount AS (SELECT path, count(*) FILTER (WHERE bad) AS n FROM judged GROUP BY path "
+    "UNION ALL SELECT path, count(*) FILTER (WHERE bad) AS n FROM fjudged GROUP BY path), "
+    "st AS (SELECT f.path, f.suffix, CASE WHEN f.suffix NOT IN ('csv', 'fwf') THEN 'unknown_suffix' "
+    f"WHEN a.names IS NULL OR a.names <> {_sorted_list(DROP_COLUMNS)} THEN 'header_mismatch' ELSE 'ok' END AS status "
+    "FROM files f LEFT JOIN allnames a ON f.path = a.path) "
+    "SELECT st.path, st.suffix, st.status, coalesce(d.n, 0)::BIGINT AS data_lines, "
+    "CASE WHEN st.status = 'ok' THEN coalesce(b.n, 0) END::BIGINT AS bad_lines "
+    "FROM st LEFT JOIN datacount d ON st.path = d.path LEFT JOIN badcount b ON st.path = b.path"
+)
+
+ORACLES.update(
+    {
+        "csv_scan": CSV_REQUESTED_COLUMNS,
+        "csv_scan_indexed": CSV_LABELLED_FILES,
+        "csv_scan_partitioned": CSV_BOUND_BY_NAME,
+        "fwf_scan": FWF_ROWS,
+        "infer_fwf_layout": FWF_LAYOUT,
+        "load_by_suffix": ROWS_BY_SUFFIX,
+        "infer_csv_schema": CSV_COLUMN_TYPES,
+        "validate_drop_schema": FILE_CHECKS,
+        "apply_drop_file": DAY_FILE_UPSERT,
+        "daily_upsert_jdbc": DAY_FILE_UPSERT,
+        "backfill_from_drop_files": BACKFILLED_TARGET,
+        "streaming_drop_ingest": INGESTED_DROP_ROWS,
+    }
+)
