@@ -47,7 +47,7 @@ TARGET_CTE = (
 def _day_winners(where: str, name: str = "drop_rows") -> str:
     return (
         f"{name} AS (SELECT * FROM delta_rows WHERE {where} AND ID IS NOT NULL "
-        "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC, line_no DESC) = 1)"
+        "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC, line_no DESC, loaded_at DESC) = 1)"
     )
 
 
@@ -137,14 +137,14 @@ REPEATED_KEYS_PER_DAY = (
 )
 
 DEDUPED_DELTA = (
-    "SELECT drop_date, line_no, min(loaded_at) AS first_loaded_at, any_value(ID) AS ID, "
-    + ", ".join(f"any_value({m}) AS {m}" for m in MEASURES)
+    "SELECT drop_date, line_no, min(loaded_at) AS first_loaded_at, arg_max_null(ID, loaded_at) AS ID, "
+    + ", ".join(f"arg_max_null({m}, loaded_at) AS {m}" for m in MEASURES)
     + " FROM delta_rows GROUP BY drop_date, line_no"
 )
 
 LATEST_ROW_PER_KEY = (
     f"SELECT ID, drop_date, line_no, {ALL} FROM delta_rows WHERE ID IS NOT NULL "
-    "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC, line_no DESC) = 1"
+    "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC, line_no DESC, loaded_at DESC) = 1"
 )
 
 _DAY_KEYS = (

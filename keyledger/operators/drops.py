@@ -44,12 +44,13 @@ def drop_winners(
 ) -> DataFrame:
     """One row per ``(drop_date, key)``: the row with the largest ``line_no``.
 
-    NULL keys are left out. Output columns: ``drop_date``, ``key``,
-    ``line_no`` and the value columns (default: everything except the
-    bookkeeping columns).
+    Copies of a line that disagree (a corrected republication) resolve to
+    the latest ``loaded_at``. NULL keys are left out. Output columns:
+    ``drop_date``, ``key``, ``line_no`` and the value columns (default:
+    everything except the bookkeeping columns).
     """
     vals = list(values) if values is not None else _values(delta, [DROP_DATE, LINE_NO, LOADED_AT, key])
-    packed = F.struct(F.col(LINE_NO), *[F.col(v) for v in vals])
+    packed = F.struct(F.col(LINE_NO), F.col(LOADED_AT), *[F.col(v) for v in vals])
     best = (
         delta.where(F.col(key).isNotNull())
         .groupBy(DROP_DATE, key)
@@ -63,10 +64,11 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per non-null ``key``: its row from the latest day, largest ``line_no``.
 
+    Disagreeing copies of that line resolve to the latest ``loaded_at``.
     Output columns: ``key``, ``drop_date``, ``line_no`` and the value columns.
     """
     vals = list(values) if values is not None else _values(delta, [DROP_DATE, LINE_NO, LOADED_AT, key])
-    packed = F.struct(F.col(DROP_DATE), F.col(LINE_NO), *[F.col(v) for v in vals])
+    packed = F.struct(F.col(DROP_DATE), F.col(LINE_NO), F.col(LOADED_AT), *[F.col(v) for v in vals])
     best = delta.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias(WINNER))
     return best.select(key, *[F.col(f"{WINNER}.{c}").alias(c) for c in [DROP_DATE, LINE_NO] + vals])
 
@@ -74,12 +76,17 @@ def latest_per_key(
 def dedupe_drop_rows(delta: DataFrame) -> DataFrame:
     """One row per ``(drop_date, line_no)`` with the earliest ``loaded_at`` as ``first_loaded_at``.
 
-    Copies agree on the key and values, so any one of them stands for all.
+    Copies normally agree on the key and values; when a republication
+    corrected a line, the values of the latest publication are kept.
     """
     vals = _values(delta, [DROP_DATE, LINE_NO, LOADED_AT])
-    return delta.groupBy(DROP_DATE, LINE_NO).agg(
+    packed = F.struct(*[F.col(v) for v in vals])
+    latest = delta.groupBy(DROP_DATE, LINE_NO).agg(
         F.min(LOADED_AT).alias("first_loaded_at"),
-        *[F.any_value(F.col(v)).alias(v) for v in vals],
+        F.max_by(packed, F.col(LOADED_AT)).alias(WINNER),
+    )
+    return latest.select(
+        DROP_DATE, LINE_NO, "first_loaded_at", *[F.col(f"{WINNER}.{v}").alias(v) for v in vals]
     )
 
 

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
-from keyledger.functions.names import DROP_DATE, KEY, LINE_NO, MEASURES, TARGET_COLUMNS
+from keyledger.functions.names import DROP_DATE, KEY, LINE_NO, LOADED_AT, MEASURES, TARGET_COLUMNS
 from keyledger.operators.columns import drop_columns_matching
 from keyledger.operators.drops import drop_winners, for_day, latest_per_key, up_to_day
 from keyledger.operators.joins import join_target
@@ -102,20 +102,25 @@ def target_as_of(target: DataFrame, delta: DataFrame, as_of: str | dt.date) -> D
     return upsert(base, latest, KEY)
 
 
-VERSION_COLUMNS = (DROP_DATE, LINE_NO)
+# A change's version: its day, its line in the day's drop, and its landing
+# time, which orders disagreeing republished copies of the same line.
+VERSION_COLUMNS = (DROP_DATE, LINE_NO, LOADED_AT)
 
 VERSIONED_TARGET_SCHEMA = StructType(
     list(TARGET_SCHEMA.fields)
-    + [StructField(DROP_DATE, DateType(), True), StructField(LINE_NO, LongType(), True)]
+    + [
+        StructField(DROP_DATE, DateType(), True),
+        StructField(LINE_NO, LongType(), True),
+        StructField(LOADED_AT, TimestampNTZType(), True),
+    ]
 )
 
 
 def versioned(target: DataFrame) -> DataFrame:
-    """The target with empty version columns ``drop_date, line_no`` for newest-wins merges."""
+    """The target with empty version columns for newest-wins merges."""
     return target.select(
         *TARGET_COLUMNS,
-        F.lit(None).cast(DateType()).alias(DROP_DATE),
-        F.lit(None).cast(LongType()).alias(LINE_NO),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in VERSIONED_TARGET_SCHEMA.fields[len(TARGET_COLUMNS):]],
     )
 
 
