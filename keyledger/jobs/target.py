@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -302,6 +300,21 @@ def baseline_timings(spark: SparkSession, folder: str, scales: tuple[int, ...] =
     return spark.read.parquet(f"{root}/timings")
 
 
-def environment() -> dict[str, str]:
-    """Host facts recorded beside timings."""
-    return {"cpus": str(os.cpu_count()), "date": dt.date.today().isoformat()}
+__all__ = [
+    "baseline_timings",
+    "bootstrap_base_files",
+    "csv_sink",
+    "daily_drop_generation",
+    "daily_etl",
+    "export_keyed_table_csv",
+    "generate_base_tables",
+    "generate_daily_delta",
+    "indexed_join_workload",
+    "initial_load",
+    "read_join_sort_workload",
+    "target_as_of_date",
+    "unindexed_join_nlargest_workload",
+    "upsert",
+    "upsert_partial_columns",
+    "upsert_strict",
+]
