@@ -39,11 +39,19 @@ def round_to_long(c: Column | str) -> Column:
 
 
 def is_number(text: Column | str) -> Column:
-    """True when a trimmed text field spells a decimal number."""
-    return _col(text).rlike(NUMBER_PATTERN)
+    """True when a trimmed text field spells a decimal number (``NUMBER_PATTERN``).
+
+    Cheaper than a regular expression per field: the text may hold only
+    digits, signs, a point and exponent marks, and must parse as a double.
+    Together these accept exactly the strings ``NUMBER_PATTERN`` accepts.
+    """
+    t = _col(text)
+    only_number_chars = F.translate(t, "0123456789+-.eE", "") == F.lit("")
+    return only_number_chars & (F.length(t) > 0) & t.try_cast("double").isNotNull()
 
 
 def is_integer(text: Column | str) -> Column:
     """True when a trimmed text field spells a whole number that fits ``bigint``."""
     t = _col(text)
-    return t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull()
+    only_digits = F.translate(t, "0123456789+-", "") == F.lit("")
+    return only_digits & (F.length(t) > 0) & t.try_cast("bigint").isNotNull()
