@@ -2,10 +2,12 @@
 
 A broadcast copies one side of a join to every executor. It is only safe
 for a side whose size is known, so :func:`materialize_bounded` first writes
-the side to the shared checkpoint folder (cutting its lineage, so it is
-computed once and survives lost executors), counts it, and broadcasts it
-only when ``rows * row width`` stays under the session's broadcast
-threshold. Larger sides are returned unhinted and the join shuffles.
+the side as a Parquet table under the shared checkpoint folder (cutting its
+lineage, so it is computed once and survives lost executors), reads it
+back, counts it from the file footers, and broadcasts it only when
+``rows * row width`` stays under the session's broadcast threshold. Larger
+sides are returned unhinted and the join shuffles. Reading the written
+table back also gives the optimizer exact file sizes for later decisions.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from keyledger.session import shared_root
+from keyledger.session import run_folder
 
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
@@ -93,9 +95,11 @@ def broadcast_threshold(df: DataFrame) -> int:
 
 
 def materialize_bounded(df: DataFrame, max_bytes: int | None = None) -> Bounded:
-    """Checkpoint ``df``, count it, and decide whether it may be broadcast."""
-    shared_root(df.sparkSession)
-    frame = df.checkpoint(eager=True)
+    """Write ``df`` to the shared folder, count it, and decide whether it may be broadcast."""
+    spark = df.sparkSession
+    location = run_folder(spark, "materialized")
+    df.write.parquet(location)
+    frame = spark.read.parquet(location)
     rows = frame.count()
     size = rows * row_width(frame)
     limit = broadcast_threshold(frame) if max_bytes is None else max_bytes
