@@ -271,6 +271,12 @@ GENERATED_BASE_JOIN = (
     + f", row_number() OVER (ORDER BY {_hash('order:right', 'ID')}, ID) - 1 AS pos_right FROM ids"
 )
 
+GENERATED_TARGET = (
+    f"WITH {_GENERATED_IDS} SELECT ID, "
+    + ", ".join(f"{_hash(m, 'ID')} % 100 AS {m}" for m in MEASURES)
+    + " FROM ids"
+)
+
 GENERATED_LEFT_FILE = (
     f"WITH {_GENERATED_IDS} SELECT "
     f"row_number() OVER (ORDER BY {_hash('order:left', 'ID')}, ID) - 1 AS row_label, ID, "
@@ -331,6 +337,7 @@ ORACLES = {
     "generate_base_tables": GENERATED_BASE_JOIN,
     "generate_daily_delta": GENERATED_DELTA,
     "bootstrap_base_files": GENERATED_LEFT_FILE,
+    "load_base_files": GENERATED_TARGET,
     "csv_sink": LABELLED_LEFT,
     "export_keyed_table_csv": LABELLED_TARGET,
     "read_join_sort_workload": TARGET_WITH_POSITION,

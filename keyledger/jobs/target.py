@@ -16,6 +16,7 @@ from keyledger.session import run_folder
 from keyledger.sinks.csv import read_labeled_csv, write_labeled_csv
 from keyledger.sinks.snapshots import SnapshotTable
 from keyledger.sources import generate
+from keyledger.sources.delimited import read_delimited
 from keyledger.sources.tables import BASE_LEFT_SCHEMA, base_left, base_right, delta_rows
 
 DEFAULT_RUN_DATE = "2024-06-14"
@@ -318,3 +319,27 @@ __all__ = [
     "upsert_partial_columns",
     "upsert_strict",
 ]
+
+
+def load_base_files(spark: SparkSession, folder: str, seed: int = 42, rows: int | None = None) -> DataFrame:
+    """Publish generated base extracts as CSV files, read them back in parallel and load the target.
+
+    The extracts are as large as the first stored base extract. Reading uses
+    Spark's splittable CSV reader with schemas built from the files'
+    headers; the blank-headed label column is dropped; the joined target is
+    validated and committed as a snapshot ordered by ``ID``.
+    """
+    n = rows if rows is not None else base_left(spark, folder).count()
+    left, right = generate.generate_base_tables(spark, n, seed)
+    root = run_folder(spark, "load_base_files")
+    for name, table in (("numbers1", left), ("numbers2", right)):
+        ordered = table.withColumnRenamed("pos", "row_label").orderBy("row_label")
+        write_labeled_csv(ordered, f"{root}/base/{name}_{n}.csv")
+    types = {c: LongType() for c in TARGET_COLUMNS}
+    read_left = read_delimited(spark, f"{root}/base/numbers1_{n}.csv", types)
+    read_right = read_delimited(spark, f"{root}/base/numbers2_{n}.csv", types)
+    table = SnapshotTable(spark, f"{root}/target")
+    return keyed.initial_load(read_left, read_right, table)
+
+
+__all__.append("load_base_files")
