@@ -66,7 +66,7 @@ def delta_update_insert_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_keys_per_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day: estimated distinct keys and exact row count."""
+    """Per day: distinct keys touched (to size the merge) and exact row count."""
     return ops.approx_distinct_keys_per_drop(delta_rows(spark, folder))
 
 

@@ -294,6 +294,10 @@ FIRST_5_TARGET = f"WITH {TARGET_CTE} SELECT * FROM target ORDER BY ID LIMIT 5"
 
 TARGET_RANKED_DESC = f"WITH {TARGET_CTE} SELECT *, row_number() OVER (ORDER BY ID DESC) AS rank FROM target"
 
+KEYS_AND_ROWS_PER_DAY = (
+    "SELECT drop_date, count(DISTINCT ID) AS keys, count(*) AS rows FROM delta_rows GROUP BY drop_date"
+)
+
 RUNNING_DAY_COUNTS = (
     "SELECT drop_date, count(*) AS rows, max(loaded_at) AS last_loaded_at FROM delta_rows GROUP BY drop_date"
 )
@@ -323,6 +327,7 @@ ORACLES = {
     "upsert_change_summary": UPDATES_AND_INSERTS_PER_DAY,
     "delta_update_insert_split": ACTION_PER_DAY_KEY,
     "drop_row_counts": DAY_COUNTS,
+    "approx_distinct_keys_per_drop": KEYS_AND_ROWS_PER_DAY,
     "late_drop_report": PUBLICATIONS,
     "publish_dated_drop": LATEST_PUBLICATION_ROWS,
     "read_drops_by_date_range": MARCH_DROPS,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -211,18 +212,22 @@ def _force(df: DataFrame) -> None:
 def read_join_sort_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Read both base extracts, join on ``ID``, sort by ``ID``; each step forced and timed.
 
-    Timings, with row count, cores and memory, are written as a side table
-    under the run folder; the returned rows are the sorted join with ``pos``.
+    Each step's result is persisted when it is forced, so the next step (and
+    the returned rows) start from it instead of recomputing the chain, as a
+    step-by-step benchmark intends. Timings, with the row count, cores and
+    memory, are written as a side table under the run folder; the returned
+    rows are the sorted join with ``pos``.
     """
     root = run_folder(spark, "read_join_sort_workload")
     log: list[dict] = []
-    left, right = base_left(spark, folder), base_right(spark, folder)
+    left = base_left(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    right = base_right(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     _timed("read", lambda: (_force(left), _force(right)), log)
-    joined = joins.join_target(left, right)
+    joined = joins.join_target(left, right).persist(StorageLevel.MEMORY_AND_DISK)
     _timed("join", lambda: _force(joined), log)
     ordered = ordering.sort_with_position(joined, [KEY], position="pos", start=1)
     _timed("sort", lambda: _force(ordered), log)
-    _write_timings(spark, log, f"{root}/timings", rows=None)
+    _write_timings(spark, log, f"{root}/timings", rows=joined.count())
     return ordered.select(*TARGET_COLUMNS, "pos")
 
 

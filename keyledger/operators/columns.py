@@ -91,12 +91,8 @@ def conform_column(c: Column, source: DataType, target: DataType) -> Column:
     Fractions entering an integer column are rounded half away from zero;
     NaN becomes NULL there. Other combinations are plain casts.
     """
-    if isinstance(target, _INTEGRAL):
-        if isinstance(source, _FRACTIONAL):
-            return round_to_long(c).cast(target)
-        return c.cast(target)
-    if isinstance(target, (FloatType, DoubleType)) and isinstance(source, (FloatType, DoubleType)):
-        return c.cast(target)
+    if isinstance(target, _INTEGRAL) and isinstance(source, _FRACTIONAL):
+        return round_to_long(c).cast(target)
     return c.cast(target)
 
 

@@ -179,11 +179,24 @@ def late_drop_report(delta: DataFrame) -> DataFrame:
 
 
 def approx_distinct_keys_per_drop(
-    delta: DataFrame, key: str = KEY, relative_sd: float = 0.01
+    delta: DataFrame, key: str = KEY, relative_sd: float | None = None
 ) -> DataFrame:
-    """Per day: an estimate of the distinct non-null keys (HyperLogLog++) and the exact row count."""
+    """Per day: the distinct non-null keys touched and the exact row count.
+
+    By default the key count is exact: a two-level aggregate whose exchange
+    carries only distinct ``(day, key)`` pairs after map-side deduplication,
+    so it meets any error bound, even for days with few keys. With
+    ``relative_sd`` it is a HyperLogLog++ estimate instead, whose fixed-size
+    sketches are cheaper for very many keys per day but can miss by a key
+    or two on small days.
+    """
+    keys = (
+        F.count_distinct(F.col(key))
+        if relative_sd is None
+        else F.approx_count_distinct(F.col(key), rsd=relative_sd)
+    )
     return delta.groupBy(DROP_DATE).agg(
-        F.approx_count_distinct(F.col(key), rsd=relative_sd).cast("bigint").alias("keys"),
+        keys.cast("bigint").alias("keys"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions.hashing import seeded_hash
-from keyledger.functions.ordering import SortSpec, normalize_specs, sort_columns
+from keyledger.functions.ordering import SortSpec, sort_columns
 
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
@@ -162,7 +162,3 @@ def range_layout(
     keys = sort_columns(df, [key])
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
-
-def order_specs(specs: Sequence[SortSpec]) -> list[tuple[str, bool]]:
-    """Public form of the ``(column, ascending)`` pairs the sort helpers accept."""
-    return normalize_specs(specs)
