@@ -11,7 +11,7 @@ from keyledger.operators import drops as ops
 from keyledger.operators.keys import duplicate_key_values
 from keyledger.plans.keyed import build_target
 from keyledger.session import run_folder
-from keyledger.sinks.csv import publish_in_landing_order, publish_dated_drops, read_dated_drops
+from keyledger.sinks.csv import publish_in_landing_order, read_dated_drops
 from keyledger.sources.tables import DELTA_ROWS_SCHEMA, base_left, base_right, delta_rows
 
 
@@ -92,19 +92,6 @@ def publish_dated_drop(spark: SparkSession, folder: str) -> DataFrame:
     return published.select(DROP_DATE, *columns)
 
 
-def read_drops_by_date_range(
-    spark: SparkSession, folder: str, first: str = "2024-03-01", last: str = "2024-03-31"
-) -> DataFrame:
-    """Delta rows of the days in ``[first, last]``, read from dated folders by partition pruning."""
-    root = f"{run_folder(spark, 'read_drops_by_date_range')}/drops"
-    publish_dated_drops(delta_rows(spark, folder), root)
-    schema = StructType(
-        [f for f in DELTA_ROWS_SCHEMA.fields if f.name != DROP_DATE] + [DELTA_ROWS_SCHEMA[DROP_DATE]]
-    )
-    rows = read_dated_drops(spark, root, schema, first, last)
-    return rows.select(*DELTA_ROWS_SCHEMA.fieldNames())
-
-
 def validate_primary_key(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Values of the key ``(drop_date, line_no)`` held by more than one delta row."""
     return duplicate_key_values(delta_rows(spark, folder), [DROP_DATE, LINE_NO], strict=strict)
@@ -120,7 +107,6 @@ __all__ = [
     "late_drop_report",
     "latest_delta_per_key",
     "publish_dated_drop",
-    "read_drops_by_date_range",
     "upsert_change_summary",
     "validate_primary_key",
 ]

@@ -183,10 +183,6 @@ LATEST_PUBLICATION_ROWS = (
     "WHERE loaded_at = (SELECT max(loaded_at) FROM delta_rows e WHERE e.drop_date = d.drop_date)"
 )
 
-MARCH_DROPS = (
-    "SELECT * FROM delta_rows WHERE drop_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"
-)
-
 REPEATED_DELTA_KEYS = (
     "SELECT drop_date, line_no, count(*) AS n FROM delta_rows GROUP BY drop_date, line_no HAVING count(*) > 1"
 )
@@ -330,7 +326,6 @@ ORACLES = {
     "approx_distinct_keys_per_drop": KEYS_AND_ROWS_PER_DAY,
     "late_drop_report": PUBLICATIONS,
     "publish_dated_drop": LATEST_PUBLICATION_ROWS,
-    "read_drops_by_date_range": MARCH_DROPS,
     "validate_primary_key": REPEATED_DELTA_KEYS,
     "upsert": DAY_UPSERT,
     "upsert_strict": STRICT_DAY_UPSERT,
