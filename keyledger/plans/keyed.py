@@ -23,6 +23,7 @@ from keyledger.operators.drops import drop_winners, for_day, latest_per_key, up_
 from keyledger.operators.joins import join_target
 from keyledger.operators.ordering import range_layout, with_row_index
 from keyledger.operators.upsert import DropKeyError, check_unique_keys, upsert, upsert_columns, upsert_newest
+from keyledger.sinks.bucketed import BucketedTable
 from keyledger.sinks.snapshots import SnapshotTable
 from keyledger.sources.tables import TARGET_SCHEMA
 
@@ -146,3 +147,16 @@ def read_or_start(table: SnapshotTable, start: DataFrame) -> DataFrame:
         table.commit(start)
     return table.read()
 
+
+
+def apply_day_in_place(table: BucketedTable, delta: DataFrame, run_date: str | dt.date) -> int:
+    """Apply one day's drop to a stored bucketed target, rewriting only touched buckets.
+
+    This is the daily step for a target kept by :class:`BucketedTable` (for
+    example loaded once with ``table.replace(build_target(...))``): the
+    drop's winning rows replace whole rows and insert new keys, and only the
+    hash buckets holding one of the drop's keys are written. Returns the new
+    version number.
+    """
+    drop = conformed_drop(delta, run_date)
+    return table.merge(drop, lambda current, changes: upsert(current, changes, KEY))

@@ -41,3 +41,17 @@ def test_failed_merge_keeps_previous_state(spark, scratch):
         pass
     assert sorted(r.ID for r in table.read().collect()) == list(range(20))
     assert BUCKET not in table.read().columns
+
+
+def test_daily_apply_in_place_matches_full_upsert(spark, small, scratch):
+    from keyledger.plans.keyed import apply_day_in_place, build_target, upsert_day
+    from keyledger.sources.tables import base_left, base_right, delta_rows
+
+    target = build_target(base_left(spark, small), base_right(spark, small))
+    delta = delta_rows(spark, small)
+    table = BucketedTable(spark, os.path.join(scratch, "target"), buckets=16)
+    table.replace(target)
+    apply_day_in_place(table, delta, "2024-06-14")
+    expected = sorted(tuple(r) for r in upsert_day(target, delta, "2024-06-14").collect())
+    got = sorted(tuple(r) for r in table.read().select(*target.columns).collect())
+    assert got == expected
