@@ -76,8 +76,12 @@ class BucketedTable:
         top = commits.agg(F.max("version")).first()[0]
         return -1 if top is None else int(top)
 
-    def _write(self, rows: DataFrame) -> tuple[int, str, list[int]]:
-        """Write ``rows`` (with a bucket column) as the next version; returns its buckets."""
+    def _write(self, rows: DataFrame, buckets: list[int] | None = None) -> tuple[int, str, list[int]]:
+        """Write ``rows`` (with a bucket column) as the next version; returns its buckets.
+
+        ``buckets``, when known, are the buckets the rows fall in; otherwise
+        they are read back from the written folder names.
+        """
         version = self.version() + 1
         location = f"{self.root}/version={version:08d}-{uuid.uuid4().hex[:12]}"
         (
@@ -87,6 +91,8 @@ class BucketedTable:
             .partitionBy(BUCKET)
             .parquet(location)
         )
+        if buckets is not None:
+            return version, location, sorted(buckets)
         written = [
             int(r[BUCKET])
             for r in self.spark.read.parquet(location).select(BUCKET).distinct().collect()
@@ -136,7 +142,8 @@ class BucketedTable:
         """Rewrite only the buckets that hold a key of ``changes``.
 
         ``apply(current_rows, changes)`` returns the new rows of those
-        buckets (for example an upsert). The touched bucket list is one small
+        buckets (for example an upsert); it must keep every current row's key
+        and every change's key. The touched bucket list is one small
         aggregate, at most one value per bucket.
         """
         touched = [
@@ -149,6 +156,8 @@ class BucketedTable:
             return self.version()
         current = self.read(touched)
         merged = apply(current, changes).withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        version, location, written = self._write(merged)
+        # Rows are never removed and each touched bucket holds a changed key,
+        # so the new rows fall in exactly the touched buckets.
+        version, location, written = self._write(merged, touched)
         self._commit(version, location, written)
         return version
