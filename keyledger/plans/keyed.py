@@ -141,13 +141,6 @@ def apply_newest(
     return upsert_newest(current, changes, KEY, version)
 
 
-def read_or_start(table: SnapshotTable, start: DataFrame) -> DataFrame:
-    """The newest snapshot of ``table``; commits ``start`` first when it has none."""
-    if table.latest() is None:
-        table.commit(start)
-    return table.read()
-
-
 
 def apply_day_in_place(table: BucketedTable, delta: DataFrame, run_date: str | dt.date) -> int:
     """Apply one day's drop to a stored bucketed target, rewriting only touched buckets.
