@@ -17,7 +17,9 @@ _FALLBACK_ROOTS: dict[int, str] = {}
 
 # Settings every job relies on: adaptive execution for runtime re-planning
 # (partition coalescing, skew-join splitting, broadcast conversion), UTC for
-# timestamps without zone, and no UI server.
+# timestamps without zone, and no UI server. Capturing the Python call site
+# of every column expression is turned off: the parsers build thousands of
+# expressions and the capture dominated their planning time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
