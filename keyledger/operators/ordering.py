@@ -39,24 +39,26 @@ def with_row_index(
 
     Plan: one range exchange and per-partition sort of the rows, persisted on
     executor disks; a count per range read from those same partitions; the
-    per-range offsets, one row per partition, are broadcast. The partition
-    count ``num_partitions`` (default ``spark.sql.shuffle.partitions``) should
-    keep one range within a task's memory at the table's size.
+    per-range offsets, one row per partition, are broadcast. Partition sizes
+    are left to adaptive execution unless ``num_partitions`` fixes them.
     """
     tie = "__kl_tie"
     mid = "__kl_mid"
     part = "__kl_part"
     base = "__kl_base"
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     sort_keys = sort_columns(keyed, order) + [F.col(tie).asc()]
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the range exchange. The numbered rows are persisted so the per-range
-    # counts and the numbering read the very same partitions; a lost cached
-    # block is recomputed from the same range partitioner.
+    if num_partitions is None:
+        # Adaptive execution sizes the range partitions (merging small
+        # neighbours keeps them contiguous and ordered).
+        ranged = keyed.repartitionByRange(*sort_keys)
+    else:
+        ranged = keyed.repartitionByRange(num_partitions, *sort_keys)
+    # The numbered rows are persisted so the per-range counts and the
+    # numbering read the very same partitions; a lost cached block is
+    # recomputed from the same range partitioner.
     numbered = (
-        keyed.repartitionByRange(n, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
+        ranged.sortWithinPartitions(*sort_keys)
         .withColumn(mid, F.monotonically_increasing_id())
         .withColumn(part, F.shiftright(F.col(mid), _PARTITION_SHIFT))
         .persist(StorageLevel.DISK_ONLY)
@@ -158,7 +160,7 @@ def range_layout(
     Writing the result keeps the layout: each file holds one key range in
     key order, ready for range pruning through Parquet statistics.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = sort_columns(df, [key])
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(*keys) if num_partitions is None else df.repartitionByRange(num_partitions, *keys)
+    return ranged.sortWithinPartitions(*keys)
 
