@@ -16,11 +16,17 @@ from keyledger.sources.tables import DELTA_ROWS_SCHEMA, base_left, base_right, d
 
 
 def delta_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delta row with its status; rejected rows are written to a quarantine table."""
-    status = ops.classify_rows(delta_rows(spark, folder))
-    location = f"{run_folder(spark, 'delta_quarantine')}/rejected"
-    status.where(F.col("status") != "ok").write.partitionBy("status").parquet(location)
-    return status
+    """Every delta row with its status, stored in a table partitioned by status.
+
+    The ``status=null_id``, ``status=repeat`` and ``status=superseded``
+    partitions are the quarantine; ``status=ok`` holds the rows to apply.
+    Classifying once and reading the stored table back avoids computing the
+    classification twice.
+    """
+    location = f"{run_folder(spark, 'delta_quarantine')}/classified"
+    ops.classify_rows(delta_rows(spark, folder)).write.partitionBy("status").parquet(location)
+    stored = spark.read.parquet(location)
+    return stored.select("drop_date", "line_no", "loaded_at", "ID", "status")
 
 
 def drop_duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
