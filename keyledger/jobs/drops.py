@@ -44,6 +44,11 @@ def latest_delta_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest_per_key(delta_rows(spark, folder))
 
 
+def target_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, every day's applied change and the day of the next one, for auditing upserts."""
+    return ops.change_history(delta_rows(spark, folder))
+
+
 def _day_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's distinct keys, flagged when the target holds them."""
     target_keys = build_target(base_left(spark, folder), base_right(spark, folder)).select(KEY)
@@ -113,6 +118,7 @@ __all__ = [
     "late_drop_report",
     "latest_delta_per_key",
     "publish_dated_drop",
+    "target_history",
     "upsert_change_summary",
     "validate_primary_key",
 ]

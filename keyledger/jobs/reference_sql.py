@@ -147,6 +147,12 @@ LATEST_ROW_PER_KEY = (
     "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC, line_no DESC, loaded_at DESC) = 1"
 )
 
+CHANGE_HISTORY = (
+    f"SELECT ID, drop_date, line_no, {ALL}, lead(drop_date) OVER (PARTITION BY ID ORDER BY drop_date) "
+    f"AS next_drop_date FROM (SELECT * FROM delta_rows WHERE ID IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY drop_date, ID ORDER BY line_no DESC, loaded_at DESC) = 1)"
+)
+
 _DAY_KEYS = (
     f"WITH {TARGET_CTE}, k AS (SELECT DISTINCT drop_date, ID FROM delta_rows WHERE ID IS NOT NULL), "
     "flagged AS (SELECT k.drop_date, k.ID, t.ID IS NOT NULL AS hit FROM k LEFT JOIN target t ON k.ID = t.ID) "
@@ -320,6 +326,7 @@ ORACLES = {
     "drop_duplicate_keys_report": REPEATED_KEYS_PER_DAY,
     "dedupe_drop_rows": DEDUPED_DELTA,
     "latest_delta_per_key": LATEST_ROW_PER_KEY,
+    "target_history": CHANGE_HISTORY,
     "upsert_change_summary": UPDATES_AND_INSERTS_PER_DAY,
     "delta_update_insert_split": ACTION_PER_DAY_KEY,
     "drop_row_counts": DAY_COUNTS,

@@ -73,6 +73,21 @@ def latest_per_key(
     return best.select(key, *[F.col(f"{WINNER}.{c}").alias(c) for c in [DROP_DATE, LINE_NO] + vals])
 
 
+def change_history(delta: DataFrame, key: str = KEY) -> DataFrame:
+    """Every change applied to each key: its winning row per day, with the next change's day.
+
+    One row per non-null ``(key, drop_date)``: the day's winning row (largest
+    ``line_no``, latest landing for disagreeing copies) and
+    ``next_drop_date``, the day of the key's following change (NULL for the
+    change that holds now). The window runs over each key's days, so even a
+    key changed every day holds one row per day, not one per delta row.
+    """
+    winners = drop_winners(delta, key)
+    following = F.lead(DROP_DATE).over(Window.partitionBy(key).orderBy(DROP_DATE))
+    cols = [c for c in winners.columns if c not in (key, DROP_DATE)]
+    return winners.select(key, DROP_DATE, *cols, following.alias("next_drop_date"))
+
+
 def dedupe_drop_rows(delta: DataFrame) -> DataFrame:
     """One row per ``(drop_date, line_no)`` with the earliest ``loaded_at`` as ``first_loaded_at``.
 
