@@ -8,11 +8,15 @@ Layout under ``root``:
 
 * data: ``<root>/version=<n>-<id>/bucket=<b>/part-*.parquet``; a version
   folder holds only the buckets that version wrote;
-* commits: ``<root>/_commits``, one row ``(version, bucket, location)`` per
-  bucket a version wrote, appended after the data is written.
+* commits: ``<root>/_commits/version=<n>``, one row ``(bucket, location)``
+  per bucket version ``n`` wrote, appended after the data is written;
+* bases: ``<root>/_bases/version=<n>``, written by :meth:`compact`, the whole
+  bucket -> location map as of version ``n``.
 
 The current table is, per bucket, the location of the highest committed
-version that wrote it. A failed write leaves an orphan folder that no commit
+version that wrote it: the newest base overlaid with the commits after it.
+Commits are partitioned by version, so after a compaction readers prune the
+older commit folders instead of reading every commit ever made. A failed write leaves an orphan folder that no commit
 names, so readers see the old or the new state of every bucket. The
 bucket of a key is ``pmod(xxhash64(key), buckets)``: contiguous or hot key
 ranges spread over all buckets, and the mapping never changes for a table.
@@ -52,30 +56,60 @@ class BucketedTable:
     def commits_location(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commits(self) -> DataFrame | None:
+    @property
+    def bases_location(self) -> str:
+        return f"{self.root}/_bases"
+
+    def _read_log(self, location: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.commits_location)
+            return self.spark.read.parquet(location)
         except AnalysisException:
             return None
 
+    def _base(self) -> tuple[int, DataFrame | None]:
+        """The newest compacted map and its version (-1 and None when never compacted)."""
+        bases = self._read_log(self.bases_location)
+        if bases is None:
+            return -1, None
+        top = bases.agg(F.max("version")).first()[0]
+        return int(top), bases.where(F.col("version") == int(top))
+
     def current(self) -> dict[int, str]:
         """Bucket -> folder of its newest committed version (at most one row per bucket)."""
-        commits = self._commits()
-        if commits is None:
+        base_version, base = self._base()
+        commits = self._read_log(self.commits_location)
+        entries = None
+        if base is not None:
+            entries = base.select("version", BUCKET, "location")
+        if commits is not None:
+            recent = commits.where(F.col("version") > base_version).select("version", BUCKET, "location")
+            entries = recent if entries is None else entries.unionByName(recent)
+        if entries is None:
             return {}
-        latest = commits.groupBy(BUCKET).agg(
-            F.max_by("location", "version").alias("location")
-        )
+        latest = entries.groupBy(BUCKET).agg(F.max_by("location", "version").alias("location"))
         return {int(r[BUCKET]): r["location"] for r in latest.collect()}
 
     def version(self) -> int:
         """The newest committed version, -1 before the first commit."""
-        commits = self._commits()
+        commits = self._read_log(self.commits_location)
         if commits is None:
             return -1
         top = commits.agg(F.max("version")).first()[0]
         return -1 if top is None else int(top)
 
+    def compact(self) -> int:
+        """Write the current bucket map as a base, so readers skip all earlier commits."""
+        version = self.version()
+        if version < 0:
+            return version
+        mapping = sorted(self.current().items())
+        when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame(
+            [(b, loc, when) for b, loc in mapping],
+            "bucket int, location string, committed_at timestamp_ntz",
+        ).coalesce(1).write.mode("overwrite").parquet(f"{self.bases_location}/version={version}")
+        return version
+
     def _write(self, rows: DataFrame, buckets: list[int] | None = None) -> tuple[int, str, list[int]]:
         """Write ``rows`` (with a bucket column) as the next version; returns its buckets.
 
@@ -100,12 +134,15 @@ class BucketedTable:
         return version, location, written
 
     def _commit(self, version: int, location: str, buckets: list[int]) -> None:
+        self._append(version, [(b, f"{location}/{BUCKET}={b}") for b in buckets])
+
+    def _append(self, version: int, entries: list[tuple[int, str]]) -> None:
         when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         records = self.spark.createDataFrame(
-            [(version, b, f"{location}/{BUCKET}={b}", when) for b in buckets],
-            "version long, bucket int, location string, committed_at timestamp_ntz",
+            [(b, loc, when) for b, loc in entries],
+            "bucket int, location string, committed_at timestamp_ntz",
         )
-        records.coalesce(1).write.mode("append").parquet(self.commits_location)
+        records.coalesce(1).write.mode("append").parquet(f"{self.commits_location}/version={version}")
 
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the whole table (every bucket) and commit it."""
@@ -120,12 +157,7 @@ class BucketedTable:
     def _commit_empty(self, version: int, buckets: list[int], like: DataFrame) -> None:
         location = f"{self.root}/empty-{uuid.uuid4().hex[:12]}"
         like.limit(0).write.parquet(location)
-        when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        records = self.spark.createDataFrame(
-            [(version, b, location, when) for b in buckets],
-            "version long, bucket int, location string, committed_at timestamp_ntz",
-        )
-        records.coalesce(1).write.mode("append").parquet(self.commits_location)
+        self._append(version, [(b, location) for b in buckets])
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The current rows, optionally of some buckets only (only their files are read)."""

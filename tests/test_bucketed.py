@@ -55,3 +55,15 @@ def test_daily_apply_in_place_matches_full_upsert(spark, small, scratch):
     expected = sorted(tuple(r) for r in upsert_day(target, delta, "2024-06-14").collect())
     got = sorted(tuple(r) for r in table.read().select(*target.columns).collect())
     assert got == expected
+
+
+def test_compaction_keeps_the_current_map(spark, scratch):
+    table = BucketedTable(spark, os.path.join(scratch, "t"), buckets=4)
+    table.replace(spark.range(40).select(F.col("id").alias("ID"), F.lit(0).alias("A")))
+    table.merge(spark.createDataFrame([(3, 9)], "ID long, A long"), lambda cur, ch: upsert(cur, ch))
+    before = table.current()
+    assert table.compact() == 1
+    assert table.current() == before
+    table.merge(spark.createDataFrame([(41, 1)], "ID long, A long"), lambda cur, ch: upsert(cur, ch))
+    rows = {r.ID: r.A for r in table.read().collect()}
+    assert len(rows) == 41 and rows[3] == 9 and rows[41] == 1
