@@ -74,8 +74,12 @@ class BucketedTable:
         top = bases.agg(F.max("version")).first()[0]
         return int(top), bases.where(F.col("version") == int(top))
 
-    def current(self) -> dict[int, str]:
-        """Bucket -> folder of its newest committed version (at most one row per bucket)."""
+    def state(self) -> tuple[int, dict[int, str]]:
+        """The newest committed version and the bucket -> folder map, in one pass over the log.
+
+        Every version writes at least one bucket, so the newest version is
+        the largest of the per-bucket newest versions.
+        """
         base_version, base = self._base()
         commits = self._read_log(self.commits_location)
         entries = None
@@ -85,24 +89,28 @@ class BucketedTable:
             recent = commits.where(F.col("version") > base_version).select("version", BUCKET, "location")
             entries = recent if entries is None else entries.unionByName(recent)
         if entries is None:
-            return {}
-        latest = entries.groupBy(BUCKET).agg(F.max_by("location", "version").alias("location"))
-        return {int(r[BUCKET]): r["location"] for r in latest.collect()}
+            return -1, {}
+        latest = entries.groupBy(BUCKET).agg(
+            F.max_by("location", "version").alias("location"), F.max("version").alias("version")
+        ).collect()
+        if not latest:
+            return base_version, {}
+        return max(int(r["version"]) for r in latest), {int(r[BUCKET]): r["location"] for r in latest}
+
+    def current(self) -> dict[int, str]:
+        """Bucket -> folder of its newest committed version (at most one row per bucket)."""
+        return self.state()[1]
 
     def version(self) -> int:
         """The newest committed version, -1 before the first commit."""
-        commits = self._read_log(self.commits_location)
-        if commits is None:
-            return -1
-        top = commits.agg(F.max("version")).first()[0]
-        return -1 if top is None else int(top)
+        return self.state()[0]
 
     def compact(self) -> int:
         """Write the current bucket map as a base, so readers skip all earlier commits."""
-        version = self.version()
+        version, current = self.state()
         if version < 0:
             return version
-        mapping = sorted(self.current().items())
+        mapping = sorted(current.items())
         when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame(
             [(b, loc, when) for b, loc in mapping],
@@ -110,13 +118,14 @@ class BucketedTable:
         ).coalesce(1).write.mode("overwrite").parquet(f"{self.bases_location}/version={version}")
         return version
 
-    def _write(self, rows: DataFrame, buckets: list[int] | None = None) -> tuple[int, str, list[int]]:
-        """Write ``rows`` (with a bucket column) as the next version; returns its buckets.
+    def _write(
+        self, rows: DataFrame, version: int, buckets: list[int] | None = None
+    ) -> tuple[int, str, list[int]]:
+        """Write ``rows`` (with a bucket column) as ``version``; returns its buckets.
 
         ``buckets``, when known, are the buckets the rows fall in; otherwise
         they are read back from the written folder names.
         """
-        version = self.version() + 1
         location = f"{self.root}/version={version:08d}-{uuid.uuid4().hex[:12]}"
         (
             rows.repartition(F.col(BUCKET))
@@ -147,8 +156,9 @@ class BucketedTable:
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the whole table (every bucket) and commit it."""
         rows = df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        version, location, written = self._write(rows)
-        emptied = sorted(set(self.current()) - set(written))
+        last, mapping = self.state()
+        version, location, written = self._write(rows, last + 1)
+        emptied = sorted(set(mapping) - set(written))
         self._commit(version, location, written)
         if emptied:
             self._commit_empty(version, emptied, df)
@@ -159,9 +169,9 @@ class BucketedTable:
         like.limit(0).write.parquet(location)
         self._append(version, [(b, location) for b in buckets])
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
+    def read(self, buckets: list[int] | None = None, mapping: dict[int, str] | None = None) -> DataFrame:
         """The current rows, optionally of some buckets only (only their files are read)."""
-        current = self.current()
+        current = self.current() if mapping is None else mapping
         if not current:
             raise FileNotFoundError(f"bucketed table {self.root} has no committed version")
         chosen = sorted(current) if buckets is None else sorted(set(buckets) & set(current))
@@ -184,12 +194,15 @@ class BucketedTable:
             .distinct()
             .collect()
         ]
+        last, mapping = self.state()
         if not touched:
-            return self.version()
-        current = self.read(touched)
+            return last
+        if not mapping:
+            raise FileNotFoundError(f"bucketed table {self.root} has no committed version")
+        current = self.read(touched, mapping)
         merged = apply(current, changes).withColumn(BUCKET, bucket_of(self.key, self.buckets))
         # Rows are never removed and each touched bucket holds a changed key,
         # so the new rows fall in exactly the touched buckets.
-        version, location, written = self._write(merged, touched)
+        version, location, written = self._write(merged, last + 1, touched)
         self._commit(version, location, written)
         return version
