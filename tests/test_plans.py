@@ -52,3 +52,17 @@ def test_no_python_in_any_plan(spark, small):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
+
+
+def test_newest_change_per_key_combines_map_side(spark, small):
+    from keyledger.operators.drops import latest_per_key
+
+    plan = plan_of(latest_per_key(delta_rows(spark, small)))
+    assert "partial_max" in plan
+    assert plan.index("partial_max") > plan.index("Exchange")
+
+
+def test_row_numbering_never_uses_a_single_partition_window(spark, small):
+    plan = plan_of(tables.with_row_index(spark, small))
+    assert "rangepartitioning" in plan
+    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
