@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 
 def seeded_hash(seed: int | str, name: str, *ids: Column | str) -> Column:
-    """A non-negative 32-bit ``bigint`` from ``md5(seed:name:id...)``.
+    """A non-negative 60-bit ``bigint`` from ``md5(seed:name:id...)``.
 
-    The first eight hex digits of the digest are read as an unsigned
-    integer, so the result lies in ``[0, 2**32)``.
+    The first fifteen hex digits of the digest are read as an unsigned
+    integer, so the result lies in ``[0, 2**60)``.
     """
     parts = [F.lit(str(seed)), F.lit(name)] + [
         (F.col(i) if isinstance(i, str) else i).cast("string") for i in ids
     ]
     digest = F.md5(F.concat_ws(":", *parts))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
 def seeded_draw(seed: int | str, name: str, modulus: int, *ids: Column | str) -> Column:

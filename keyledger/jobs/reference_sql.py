@@ -25,7 +25,7 @@ def _to_long(c: str) -> str:
 
 
 def _hash(name: str, expr: str) -> str:
-    return f"('0x' || substr(md5(concat_ws(':', '{SEED}', '{name}', {expr})), 1, 8))::BIGINT"
+    return f"('0x' || substr(md5(concat_ws(':', '{SEED}', '{name}', {expr})), 1, 15))::BIGINT"
 
 
 def _list(cols, prefix: str = "") -> str:

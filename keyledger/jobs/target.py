@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from keyledger.functions.names import KEY, LEFT_MEASURES, MEASURES, RIGHT_MEASURES, TARGET_COLUMNS
+from keyledger.operators.stored import stored
 from keyledger.operators import joins, ordering
 from keyledger.operators.upsert import upsert as upsert_rows
 from keyledger.plans import keyed
@@ -43,10 +43,7 @@ def upsert_strict(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_
     table = SnapshotTable(spark, f"{root}/target")
     result, error = keyed.upsert_day_strict(_target(spark, folder), delta_rows(spark, folder), run_date)
     if error is not None:
-        offenders = spark.createDataFrame(
-            [(k, int(n)) for k, n in error.offending], f"{KEY} long, n long"
-        )
-        offenders.write.parquet(f"{root}/rejected_keys")
+        keyed.strict_drop_violations(delta_rows(spark, folder), run_date).write.parquet(f"{root}/rejected_keys")
     table.commit(result)
     return table.read()
 
@@ -212,21 +209,28 @@ def _force(df: DataFrame) -> None:
 def read_join_sort_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Read both base extracts, join on ``ID``, sort by ``ID``; each step forced and timed.
 
-    Each step's result is persisted when it is forced, so the next step (and
-    the returned rows) start from it instead of recomputing the chain, as a
-    step-by-step benchmark intends. Timings, with the row count, cores and
+    Each step writes its result, and the next step starts from what was
+    written, so no step's time holds another's work. Timings, with the row count, cores and
     memory, are written as a side table under the run folder; the returned
     rows are the sorted join with ``pos``.
     """
     root = run_folder(spark, "read_join_sort_workload")
     log: list[dict] = []
-    left = base_left(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    right = base_right(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    _timed("read", lambda: (_force(left), _force(right)), log)
-    joined = joins.join_target(left, right).persist(StorageLevel.MEMORY_AND_DISK)
-    _timed("join", lambda: _force(joined), log)
-    ordered = ordering.sort_with_position(joined, [KEY], position="pos", start=1)
-    _timed("sort", lambda: _force(ordered), log)
+    frames: dict[str, DataFrame] = {}
+
+    def keep(name: str, df: DataFrame) -> None:
+        frames[name] = stored(df, f"read_join_sort_{name}")
+
+    def read() -> None:
+        keep("left", base_left(spark, folder))
+        keep("right", base_right(spark, folder))
+
+    _timed("read", read, log)
+    _timed("join", lambda: keep("joined", joins.join_target(frames["left"], frames["right"])), log)
+    joined = frames["joined"]
+    order = lambda: ordering.sort_with_position(joined, [KEY], position="pos", start=1)
+    _timed("sort", lambda: keep("ordered", order()), log)
+    ordered = frames["ordered"]
     _write_timings(spark, log, f"{root}/timings", rows=joined.count())
     return ordered.select(*TARGET_COLUMNS, "pos")
 
@@ -273,17 +277,21 @@ def baseline_timings(spark: SparkSession, folder: str, scales: tuple[int, ...] =
 
     def measure(size: str, left: DataFrame, right: DataFrame, rows: int) -> None:
         steps: list[dict] = []
-        _timed("read", lambda: (_force(left), _force(right)), steps)
-        joined = joins.join_target(left, right)
-        _timed("join", lambda: _force(joined), steps)
-        ordered = ordering.range_layout(joined, KEY)
-        _timed("sort", lambda: _force(ordered), steps)
+        frames: dict[str, DataFrame] = {}
+
+        def keep(name: str, df: DataFrame) -> None:
+            frames[name] = stored(df, f"baseline_{name}")
+
+        _timed("read", lambda: (keep("left", left), keep("right", right)), steps)
+        _timed("join", lambda: keep("joined", joins.join_target(frames["left"], frames["right"])), steps)
+        _timed("sort", lambda: keep("ordered", ordering.range_layout(frames["joined"], KEY)), steps)
+        ordered = frames["ordered"]
         table = SnapshotTable(spark, f"{root}/{size}/target")
         _timed("load", lambda: table.commit(ordered), steps)
-        stored = table.read()
+        loaded = table.read()
         _timed(
             "upsert",
-            lambda: table.commit(keyed.upsert_day(stored, drop, DEFAULT_RUN_DATE)),
+            lambda: table.commit(keyed.upsert_day(loaded, drop, DEFAULT_RUN_DATE)),
             steps,
         )
         for s in steps:

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions.hashing import seeded_hash
 from keyledger.functions.ordering import SortSpec, sort_columns
+from keyledger.operators.stored import stored
 
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
@@ -37,8 +37,8 @@ def with_row_index(
     NULL and NaN sort last in either direction. Rows tied on every order
     column are numbered in input order. The new column comes first.
 
-    Plan: one range exchange and per-partition sort of the rows, persisted on
-    executor disks; a count per range read from those same partitions; the
+    Plan: one range exchange and per-partition sort of the rows, written to the
+    shared folder; a count per range read from those same rows; the
     per-range offsets, one row per partition, are broadcast. Partition sizes
     are left to adaptive execution unless ``num_partitions`` fixes them.
     """
@@ -54,14 +54,13 @@ def with_row_index(
         ranged = keyed.repartitionByRange(*sort_keys)
     else:
         ranged = keyed.repartitionByRange(num_partitions, *sort_keys)
-    # The numbered rows are persisted so the per-range counts and the
-    # numbering read the very same partitions; a lost cached block is
-    # recomputed from the same range partitioner.
-    numbered = (
+    # Counts and positions read the very same rows, whatever happens to the
+    # input or the executors meanwhile.
+    numbered = stored(
         ranged.sortWithinPartitions(*sort_keys)
         .withColumn(mid, F.monotonically_increasing_id())
-        .withColumn(part, F.shiftright(F.col(mid), _PARTITION_SHIFT))
-        .persist(StorageLevel.DISK_ONLY)
+        .withColumn(part, F.shiftright(F.col(mid), _PARTITION_SHIFT)),
+        "row_index",
     )
     counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__kl_n"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

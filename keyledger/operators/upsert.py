@@ -149,10 +149,10 @@ def upsert_newest(
     side = bounded.for_join()
     incoming = F.struct(*[F.col(f"__kl_in_{v}") for v in ver])
     stored = F.struct(*[F.col(v) for v in ver])
-    renamed = side.select(key, *[F.col(c).alias(f"__kl_in_{c}") for c in value_cols])
+    renamed = side.select(key, F.lit(True).alias("__kl_hit"), *[F.col(c).alias(f"__kl_in_{c}") for c in value_cols])
     if bounded.broadcast:
         joined = target.join(renamed, key, "left")
-        take = F.col(f"__kl_in_{ver[0]}").isNotNull() & (
+        take = F.col("__kl_hit") & (
             F.col(ver[0]).isNull() | (incoming >= stored)
         )
         updated = joined.select(
@@ -163,7 +163,7 @@ def upsert_newest(
         inserts = side.join(F.broadcast(matched), key, "left_anti")
         return updated.unionByName(inserts.select(*target.columns))
     joined = target.withColumn("__kl_present", F.lit(True)).join(renamed, key, "full_outer")
-    take = F.col(f"__kl_in_{ver[0]}").isNotNull() & (
+    take = F.col("__kl_hit") & (
         F.col("__kl_present").isNull() | F.col(ver[0]).isNull() | (incoming >= stored)
     )
     return joined.select(

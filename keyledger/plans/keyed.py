@@ -22,7 +22,7 @@ from keyledger.operators.columns import drop_columns_matching
 from keyledger.operators.drops import drop_winners, for_day, latest_per_key, up_to_day
 from keyledger.operators.joins import join_target
 from keyledger.operators.ordering import range_layout, with_row_index
-from keyledger.operators.upsert import DropKeyError, check_unique_keys, upsert, upsert_columns, upsert_newest
+from keyledger.operators.upsert import DropKeyError, check_unique_keys, key_violations, upsert, upsert_columns, upsert_newest
 from keyledger.sinks.bucketed import BucketedTable
 from keyledger.sinks.snapshots import SnapshotTable
 from keyledger.sources.tables import TARGET_SCHEMA
@@ -61,6 +61,16 @@ def upsert_day(target: DataFrame, delta: DataFrame, run_date: str | dt.date) ->
     return upsert(target, conformed_drop(delta, run_date), KEY)
 
 
+def strict_drop(delta: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """One day's rows for a strict upsert: only exact repeated rows are removed."""
+    return for_day(delta, run_date).dropDuplicates().select(*TARGET_COLUMNS)
+
+
+def strict_drop_violations(delta: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """Every ``ID`` that makes a strict upsert of the day fail, with its row count ``n``."""
+    return key_violations(strict_drop(delta, run_date), KEY)
+
+
 def upsert_day_strict(
     target: DataFrame, delta: DataFrame, run_date: str | dt.date
 ) -> tuple[DataFrame, DropKeyError | None]:
@@ -70,7 +80,7 @@ def upsert_day_strict(
     repeated ``ID`` leaves the target untouched and returns the error, which
     names the offending keys.
     """
-    drop = for_day(delta, run_date).dropDuplicates().select(*TARGET_COLUMNS)
+    drop = strict_drop(delta, run_date)
     try:
         check_unique_keys(drop, KEY)
     except DropKeyError as err:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,12 +225,18 @@ def test_duplicate_key_values_strict(spark):
         duplicate_key_values(df, ["a", "b"], strict=True)
 
 
+def drawn(name: str, modulus: int, ids) -> list[int]:
+    """What seed 42 draws for each id, computed without Spark."""
+    digests = (hashlib.md5(f"42:{name}:{i}".encode()).hexdigest() for i in ids)
+    return [int(digest[:15], 16) % modulus for digest in digests]
+
+
 def test_generators_match_published_hash_values(spark):
     left, right = generate_base_tables(spark, 3, seed=42)
-    assert [r.A for r in left.orderBy("ID").collect()] == [33, 59, 18]
-    assert [r.Z for r in right.orderBy("ID").collect()] == [60, 34, 75]
+    assert [r.A for r in left.orderBy("ID").collect()] == drawn("A", 100, range(3))
+    assert [r.Z for r in right.orderBy("ID").collect()] == drawn("Z", 100, range(3))
     delta = generate_daily_delta(spark, 3, seed=42, key_space=40_000_000)
-    assert [r.ID for r in delta.orderBy("pos").collect()] == [1859363, 74194, 33316108]
+    assert [r.ID for r in delta.orderBy("pos").collect()] == drawn("key", 40_000_000, range(3))
     assert all(v == 0.0 for r in delta.collect() for v in r[2:])
 
 
