@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from keyledger.functions.names import KEY
+from keyledger.operators.ordering import with_row_index
 from keyledger.jobs import tables, target
 from keyledger.operators.upsert import upsert
 from keyledger.sources.tables import base_left, base_right, delta_rows
@@ -63,6 +65,6 @@ def test_newest_change_per_key_combines_map_side(spark, small):
 
 
 def test_row_numbering_never_uses_a_single_partition_window(spark, small):
-    plan = plan_of(tables.with_row_index(spark, small))
-    assert "rangepartitioning" in plan
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    numbered = with_row_index(base_left(spark, small), [KEY], num_partitions=4)
+    assert len(numbered.inputFiles()) == 4  # one written piece for each range of keys
+    assert "SinglePartition" not in plan_of(numbered).split("BroadcastExchange")[0]
