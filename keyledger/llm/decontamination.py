@@ -2,8 +2,8 @@
 
 The benchmark items are the index and every passage of every document is a
 query. BM25 scores are divided by the item's score for its own text, so one
-threshold suits all. A passage is scored only if its terms' largest possible
-shares reach the threshold. Items found this way count as leaked if both
+threshold suits all. Items are scored only in blocks where the largest shares
+of the passage's terms add up to the threshold. Items found this way count as leaked if both
 their question and their answer are in the passage.
 """
 
@@ -18,10 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyledger.llm.language_id import chunks
+
 WORD = re.compile(r"[^\W_]+")
 K1, B = 1.2, 0.75
 #: Items whose largest shares are kept together, and characters of items in one index.
-BLOCK_ITEMS, INDEX_CHARS = 64, 16_000_000
+BLOCK_ITEMS, INDEX_CHARS = 8, 2_000_000
+#: Bounds added up at once, which limits memory, and what rounding may take from a bound.
+CELLS, SLACK = 4_000_000, 1e-4
 
 
 def word_list(text: str | None) -> list[str]:
@@ -51,73 +55,89 @@ def overlap(part: list[str], passage: list[str]) -> float:
 
 
 class ItemIndex:
-    """Postings of items with each term's share of an item's own score."""
+    """Postings of items in blocks, with each term's share of an item's own score.
+
+    ``most`` has a term's largest share in any item, ``block_most`` its largest
+    in each block; the last row of both stands for unknown words.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(item, question_and_answer(text)) for item, text in items if word_list(text)]
         counts = [Counter(question + answer) for _, (question, answer) in self.items]
         lengths = np.array([sum(c.values()) for c in counts], dtype=float)
-        self.window = int(lengths.max(initial=1)) * 2
+        self.half = int(lengths.max(initial=1))
         found = Counter(t for c in counts for t in c)
         self.terms = {t: i for i, t in enumerate(found)}
         df = np.array(list(found.values()), dtype=float)
         idf = np.log(1 + (len(counts) - df + 0.5) / (df + 0.5))
-        where: list[list[int]] = [[] for _ in found]
-        share: list[list[float]] = [[] for _ in found]
+        self.block_most = np.zeros((len(found) + 1, -(-len(counts) // BLOCK_ITEMS)), dtype=np.float32)
+        postings: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in self.block_most[0]]
         for i, count in enumerate(counts):
             ids = np.array([self.terms[t] for t in count])
             tf = np.array(list(count.values()), dtype=float)
             gain = idf[ids] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[i] / lengths.mean()))
-            for t, g in zip(ids.tolist(), (gain / gain.sum()).tolist()):
-                where[t].append(i)
-                share[t].append(g)
-        self.where = [np.array(w) for w in where]
-        self.share = [np.array(s) for s in share]
-        self.most = np.array([s.max() for s in self.share] + [0.0])
-        self.block_most = [
-            dict(pd.Series(s).groupby(w // BLOCK_ITEMS).max()) if len(w) > 1 else {int(w[0]) // BLOCK_ITEMS: s[0]}
-            for w, s in zip(self.where, self.share)
+            share, block = gain / gain.sum(), i // BLOCK_ITEMS
+            self.block_most[ids, block] = np.maximum(self.block_most[ids, block], share)
+            postings[block].append((ids, share))
+        self.most = self.block_most.max(axis=1, initial=0)
+        self.blocks = [
+            (*map(np.concatenate, zip(*own)), np.cumsum([0, *(len(ids) for ids, _ in own[:-1])])) for own in postings
         ]
 
-    def search(self, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """Items that score at least ``threshold`` for a set of terms."""
-        terms = terms[np.argsort(self.most[terms])]
-        reach = np.cumsum(self.most[terms])
-        needed = terms[reach >= threshold]  # without one of these no item gets there
-        if not len(needed):
-            return
-        items = np.unique(np.concatenate([self.where[t] for t in needed]))
-        blocks = Counter()
-        for t in terms.tolist():
-            blocks.update(self.block_most[t])
-        items = items[[blocks[b] >= threshold for b in (items // BLOCK_ITEMS).tolist()]]
-        if len(items):
-            score = np.zeros(len(self.items))
-            for t in terms.tolist():
-                score[self.where[t]] += self.share[t]
-            yield from ((i, score[i]) for i in items.tolist() if score[i] >= threshold)
-
-    def leaks(self, text: str, threshold: float, least: float) -> dict[int, tuple[float, float, float]]:
-        """By item: the best passage's score and its overlaps with question and answer."""
-        words = word_list(text)
-        ids = np.fromiter(map(self.terms.get, words, [-1] * len(words)), dtype=np.int64, count=len(words))
-        reach = np.concatenate([[0.0], np.cumsum(self.most[ids])])
-        starts = np.arange(0, max(len(words) - self.window // 2, 1), self.window // 2)
-        ends = np.minimum(starts + self.window, len(words))
-        found: dict[int, tuple[float, float, float]] = {}
-        for start, end in zip(starts, ends):
-            if reach[end] - reach[start] < threshold:
-                continue
-            own = np.unique(ids[start:end])
-            own = own[own >= 0]
-            if self.most[own].sum() < threshold:
-                continue
-            for i, score in self.search(own, threshold):
-                item, (question, answer) = self.items[i]
-                passage = words[start:end]
-                shares = overlap(question, passage), overlap(answer, passage)
-                if min(shares) >= least:
-                    found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (float(score), *shares))
+    def passages(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text and first word of each passage, and its known terms as passage * len(most) + term.
+
+        Passages are twice ``half`` long and begin every ``half`` words, so a
+        word is in the one that begins before it and in the one before that.
+        """
+        lengths = np.array([len(own) for own in words])
+        number = np.maximum(-(-lengths // self.half) - 1, 1)
+        text = np.repeat(np.arange(len(words)), number)
+        first = np.cumsum(number) - number
+        ids = np.fromiter((self.terms.get(w, -1) for own in words for w in own), dtype=np.int64, count=lengths.sum())
+        known = np.flatnonzero(ids >= 0)
+        owner = np.repeat(np.arange(len(words)), lengths)[known]
+        place = (known - (np.cumsum(lengths) - lengths)[owner]) // self.half
+        size = len(self.most)
+        here, before = place < number[owner], place > 0
+        keys = (first[owner] + place) * size + ids[known]
+        return text, (np.arange(len(text)) - first[text]) * self.half, np.unique(np.concatenate([keys[here], keys[before] - size]))
+
+    def search(self, keys: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+        """Passage, item and score wherever the score reaches ``threshold``."""
+        passage, term = np.divmod(keys, len(self.most))
+        reach = np.bincount(passage, self.most[term])
+        some = reach[passage] >= threshold - SLACK
+        passage, term = passage[some], term[some]
+        begin = np.flatnonzero(np.diff(passage, prepend=-1))
+        end = np.append(begin[1:], len(passage))
+        step = max(1, CELLS // (2 * self.half * len(self.blocks)))
+        there = np.zeros(len(self.most), dtype=bool)
+        for low in range(0, len(begin), step):
+            at, to = begin[low : low + step], end[low : low + step]
+            bounds = np.add.reduceat(self.block_most[term[at[0] : to[-1]]], at - at[0], axis=0)
+            for row in np.flatnonzero((bounds >= threshold - SLACK).any(axis=1)):
+                own = term[at[row] : to[row]]
+                there[own] = True
+                for block in np.flatnonzero(bounds[row] >= threshold - SLACK):
+                    ids, share, items = self.blocks[block]
+                    score = np.add.reduceat(share * there[ids], items)
+                    for i in np.flatnonzero(score >= threshold):
+                        yield int(passage[at[row]]), int(block * BLOCK_ITEMS + i), float(score[i])
+                there[own] = False
+
+    def leaks(self, texts: list[str], threshold: float, least: float) -> dict[tuple[int, int], tuple[float, float, float]]:
+        """By text and item: the best passage's score and its overlaps with question and answer."""
+        words = [word_list(text) for text in texts]
+        text, start, keys = self.passages(words)
+        found: dict[tuple[int, int], tuple[float, float, float]] = {}
+        for passage, i, score in self.search(keys, threshold):
+            item, (question, answer) = self.items[i]
+            own = words[text[passage]][start[passage] : start[passage] + 2 * self.half]
+            shares = overlap(question, own), overlap(answer, own)
+            if min(shares) >= least:
+                key = int(text[passage]), item
+                found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (score, *shares))
         return found
 
 
@@ -152,10 +172,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, le
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
+                ids = batch.doc_id.to_numpy()
                 found = [
-                    (doc_id, item, *values)
-                    for doc_id, text in zip(batch.doc_id, batch.text)
-                    for item, values in shared.value.leaks(text, threshold, least_overlap).items()
+                    (ids[start + row], item, *values)
+                    for start, texts in chunks(batch.text)
+                    for (row, item), values in shared.value.leaks(texts, threshold, least_overlap).items()
                 ]
                 yield pd.DataFrame(found, columns=[c.split()[0] for c in LEAKS.split(", ")])
 
