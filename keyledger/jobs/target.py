@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from keyledger.operators import joins, ordering
 from keyledger.operators.upsert import upsert as upsert_rows
 from keyledger.plans import keyed
 from keyledger.session import run_folder
+from keyledger.sinks.bucketed import BucketedTable, bucket_count
 from keyledger.sinks.csv import read_labeled_csv, write_labeled_csv
 from keyledger.sinks.snapshots import SnapshotTable
 from keyledger.sources import generate
@@ -34,6 +36,32 @@ def upsert(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -
     return table.read()
 
 
+def apply_day_in_place(
+    spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE, root: str | None = None
+) -> DataFrame:
+    """Apply the drops of ``run_date`` and the day before to a stored target, one run each.
+
+    The target under ``root`` is loaded from the base extracts if there is
+    none yet, else changed as the last run left it. A run rewrites only the
+    hash buckets that hold one of its keys; how many is appended to
+    ``<root>_runs``.
+    """
+    location = root or f"{run_folder(spark, 'apply_day_in_place')}/target"
+    rows = base_left(spark, folder).count()
+    table = BucketedTable(spark, location, bucket_count(rows, len(TARGET_COLUMNS)))
+    if table.version() < 0:
+        table.replace(_target(spark, folder))
+    last = dt.date.fromisoformat(run_date)
+    for day in (last - dt.timedelta(days=1), last):
+        before = table.current()
+        version = keyed.apply_day_in_place(table, delta_rows(spark, folder), day)
+        rewritten = len(set(table.current().items()) - set(before.items()))
+        run = [(day, version, rewritten, table.buckets)]
+        log = spark.createDataFrame(run, "drop_date date, version long, rewritten int, buckets int")
+        log.coalesce(1).write.mode("append").parquet(f"{location}_runs")
+    return table.read().select(*TARGET_COLUMNS)
+
+
 def upsert_strict(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The target after one day's drop when its keys are valid, else unchanged.
 
@@ -315,6 +343,7 @@ def baseline_timings(spark: SparkSession, folder: str, scales: tuple[int, ...] =
 
 
 __all__ = [
+    "apply_day_in_place",
     "baseline_timings",
     "bootstrap_base_files",
     "csv_sink",

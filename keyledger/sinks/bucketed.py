@@ -10,6 +10,7 @@ Layout under ``root``:
   folder holds only the buckets that version wrote;
 * commits: ``<root>/_commits/version=<n>``, one row ``(bucket, location)``
   per bucket version ``n`` wrote, appended after the data is written;
+* layout: ``<root>/_layout``, one row with the number of buckets;
 * bases: ``<root>/_bases/version=<n>``, written by :meth:`compact`, the whole
   bucket -> location map as of version ``n``.
 
@@ -35,6 +36,13 @@ from pyspark.sql import functions as F
 from keyledger.functions.names import KEY
 
 BUCKET = "bucket"
+#: Plain values that one bucket holds, about, and the least number of buckets.
+BUCKET_BYTES, MIN_BUCKETS = 256 * 1024**2, 8
+
+
+def bucket_count(rows: int, columns: int) -> int:
+    """Buckets for a table of 8-byte values, so that one task can rewrite one bucket."""
+    return max(MIN_BUCKETS, -(-rows * columns * 8 // BUCKET_BYTES))
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
@@ -44,13 +52,21 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
 
 
 class BucketedTable:
-    """A keyed table kept as hash buckets with per-bucket committed versions."""
+    """A keyed table kept as hash buckets with per-bucket committed versions.
+
+    The number of buckets is fixed when the table is first written; a table
+    that exists keeps its own, whatever ``buckets`` says.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int, key: str = KEY):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, key: str = KEY):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = int(buckets)
         self.key = key
+        layout = self._read_log(f"{self.root}/_layout")
+        self.is_new = layout is None
+        if self.is_new and buckets is None:
+            raise ValueError(f"{root} holds no table yet: say how many buckets it shall have")
+        self.buckets = int(buckets) if self.is_new else int(layout.first()["buckets"])
 
     @property
     def commits_location(self) -> str:
@@ -63,7 +79,9 @@ class BucketedTable:
     def _read_log(self, location: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(location)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def _base(self) -> tuple[int, DataFrame | None]:
@@ -155,20 +173,21 @@ class BucketedTable:
 
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the whole table (every bucket) and commit it."""
+        if self.is_new:
+            layout = self.spark.createDataFrame([(self.buckets,)], "buckets int")
+            layout.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_layout")
+            self.is_new = False
         rows = df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
         last, mapping = self.state()
         version, location, written = self._write(rows, last + 1)
-        emptied = sorted(set(mapping) - set(written))
-        self._commit(version, location, written)
-        if emptied:
-            self._commit_empty(version, emptied, df)
+        entries = [(b, f"{location}/{BUCKET}={b}") for b in written]
+        if emptied := sorted(set(mapping) - set(written)):
+            nothing = f"{self.root}/empty-{uuid.uuid4().hex[:12]}"
+            df.limit(0).write.parquet(nothing)
+            entries += [(b, nothing) for b in emptied]
+        self._append(version, entries)  # one commit: readers never see a mix
         return version
 
-    def _commit_empty(self, version: int, buckets: list[int], like: DataFrame) -> None:
-        location = f"{self.root}/empty-{uuid.uuid4().hex[:12]}"
-        like.limit(0).write.parquet(location)
-        self._append(version, [(b, location) for b in buckets])
-
     def read(self, buckets: list[int] | None = None, mapping: dict[int, str] | None = None) -> DataFrame:
         """The current rows, optionally of some buckets only (only their files are read)."""
         current = self.current() if mapping is None else mapping

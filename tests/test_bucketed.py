@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from keyledger.operators.upsert import upsert
-from keyledger.sinks.bucketed import BUCKET, BucketedTable, bucket_of
+from keyledger.sinks.bucketed import BUCKET, BucketedTable, bucket_count, bucket_of
 
 
 def test_merge_rewrites_only_touched_buckets(spark, scratch):
@@ -67,3 +67,25 @@ def test_compaction_keeps_the_current_map(spark, scratch):
     table.merge(spark.createDataFrame([(41, 1)], "ID long, A long"), lambda cur, ch: upsert(cur, ch))
     rows = {r.ID: r.A for r in table.read().collect()}
     assert len(rows) == 41 and rows[3] == 9 and rows[41] == 1
+
+
+def test_days_build_on_each_other_and_repeats_change_nothing(spark, small, scratch):
+    from keyledger.jobs.target import apply_day_in_place
+
+    root = os.path.join(scratch, "daily")
+    run = lambda day: sorted(map(tuple, apply_day_in_place(spark, small, day, root).collect()))
+    first, second = run("2024-06-12"), run("2024-06-14")
+    assert {r[0] for r in first} <= {r[0] for r in second} and first != second
+    assert run("2024-06-14") == second
+    log = spark.read.parquet(f"{root}_runs").collect()
+    assert len(log) == 6 and all(r.rewritten <= r.buckets for r in log)
+
+
+def test_a_table_keeps_its_bucket_count_and_replaces_in_one_commit(spark, scratch):
+    root = os.path.join(scratch, "t")
+    BucketedTable(spark, root, buckets=4).replace(spark.range(40).select(F.col("id").alias("ID")))
+    table = BucketedTable(spark, root, buckets=9)
+    assert table.buckets == BucketedTable(spark, root).buckets == 4
+    table.replace(spark.range(1).select(F.col("id").alias("ID")))
+    assert table.version() == 1 and [r.ID for r in table.read().collect()] == [0]
+    assert bucket_count(10, 21) == 8 and bucket_count(10**10, 21) > 5_000

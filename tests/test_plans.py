@@ -30,11 +30,12 @@ def test_day_filter_reaches_the_scan(spark, small):
 
 
 def test_bucketed_join_has_no_exchange(spark, small):
-    joined = tables.merge_on_index(spark, small)
-    plan = final_plan(joined)
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
-    if "SortMergeJoin" in plan:
-        assert "Exchange" not in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = final_plan(tables.merge_on_index(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
 def test_small_drop_upsert_does_not_shuffle_target(spark, small):

@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keyledger.jobs import drops, tables
+from keyledger.jobs import tables
+from keyledger.operators.drops import approx_distinct_keys_per_drop
 from keyledger.sources.tables import delta_rows
 
 
@@ -16,8 +17,9 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_distinct_keys_per_day_within_five_percent(spark, folder):
-    est = {r.drop_date: (r.keys, r.rows) for r in drops.approx_distinct_keys_per_drop(spark, folder).collect()}
+def test_sketched_keys_per_day_within_five_percent_or_a_key(spark, folder):
+    sketched = approx_distinct_keys_per_drop(delta_rows(spark, folder), relative_sd=0.01)
+    est = {r.drop_date: (r.keys, r.rows) for r in sketched.collect()}
     exact = {
         r.drop_date: (r.keys, r.rows)
         for r in delta_rows(spark, folder)
@@ -28,7 +30,7 @@ def test_distinct_keys_per_day_within_five_percent(spark, folder):
     assert est.keys() == exact.keys()
     for day, (keys, rows) in exact.items():
         assert est[day][1] == rows
-        assert abs(est[day][0] - keys) <= 0.05 * keys
+        assert abs(est[day][0] - keys) <= max(1, 0.05 * keys)
 
 
 def test_key_boundaries_within_one_percent_of_rank(spark, folder):
