@@ -199,6 +199,14 @@ DAY_UPSERT = (
     f"UNION ALL SELECT ID, {ROUNDED} FROM drop_rows"
 )
 
+TWO_DAYS_UPSERT = (
+    f"WITH {TARGET_CTE}, drop_rows AS (SELECT * FROM delta_rows WHERE ID IS NOT NULL "
+    f"AND drop_date BETWEEN DATE {RUN_DATE!r} - 1 AND DATE {RUN_DATE!r} "
+    "QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC, line_no DESC, loaded_at DESC) = 1) "
+    "SELECT * FROM target WHERE ID NOT IN (SELECT ID FROM drop_rows) "
+    f"UNION ALL SELECT ID, {ROUNDED} FROM drop_rows"
+)
+
 STRICT_DAY_UPSERT = (
     f"WITH {TARGET_CTE}, d AS (SELECT DISTINCT * FROM delta_rows WHERE drop_date = DATE {RUN_DATE!r}), "
     "bad AS (SELECT count(*) AS n FROM (SELECT ID FROM d GROUP BY ID HAVING count(*) > 1 OR ID IS NULL)), "
@@ -335,6 +343,7 @@ ORACLES = {
     "publish_dated_drop": LATEST_PUBLICATION_ROWS,
     "validate_primary_key": REPEATED_DELTA_KEYS,
     "upsert": DAY_UPSERT,
+    "apply_day_in_place": TWO_DAYS_UPSERT,
     "upsert_strict": STRICT_DAY_UPSERT,
     "upsert_partial_columns": PARTIAL_DAY_UPSERT,
     "target_as_of_date": TARGET_AS_OF,
