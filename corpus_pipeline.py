@@ -26,9 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Documents without an id are dropped only if they repeat each other's text.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    return without(docs, groups.where("doc_id != class_id")).dropDuplicates(["doc_id"])
+    return without(docs, groups.where("doc_id != class_id")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def cells(members: DataFrame, group: str, sizes: DataFrame, node: str) -> DataFr
 
 
 def forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Edges that connect what the boolean matrix ``linked`` connects, fewer than its rows."""
+    """Edges from the first row of each connected part of the boolean matrix ``linked`` to its others."""
     edges, left = [], np.ones(len(linked), dtype=bool)
     for root in range(len(linked)):
         if not left[root]:
@@ -38,6 +38,6 @@ def forest(linked: np.ndarray) -> list[tuple[int, int]]:
             at = queue.pop()
             for found in np.flatnonzero(linked[at] & left).tolist():
                 left[found] = False
-                edges.append((at, found))
+                edges.append((root, found))
                 queue.append(found)
     return edges

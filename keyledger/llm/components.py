@@ -13,26 +13,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass links a node's larger neighbours, then its smaller ones, to the
     smallest node it knows, until every node hangs on its component's smallest.
-    Minima are taken before the shuffle, so a hub costs no task more than its
-    own edges. The tables between passes lie in the shared folder. Edges with
-    a null end and loops link nothing.
+    Edges that do so from the start need no pass. Minima are taken before the
+    shuffle, so a hub costs no task more than its own edges. The tables between
+    passes lie in the shared folder. Edges with a null end and loops link nothing.
     """
-    both = lambda e: e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = stored(edges.select("a", "b").where("a != b").distinct(), "components")
-    while not links.isEmpty():
-        near = both(links)
+    down = lambda e: e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(down(edges.where("a != b")).distinct(), "components")
+    while not _settled(links):
+        near = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = stored(large.where("a != b").distinct(), "components")
-        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = down.groupBy("a").agg(F.min("b").alias("least"))
-        small = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = small.union(least.select("a", F.col("least").alias("b"))).where("a != b").distinct()
-        small = stored(small.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-        moved = small.join(links, ["a", "b"], "left_anti").isEmpty() and links.join(small, ["a", "b"], "left_anti").isEmpty()
-        links = small
-        if moved:
-            break
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = small.union(least.select("a", F.col("least").alias("b")))
+        links = stored(down(small.where("a != b")).distinct(), "components")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether each node hangs on one smaller node at most, and that one on none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("up").alias("n")).where("up > 0 and n > 1").isEmpty()

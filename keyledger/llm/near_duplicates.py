@@ -81,6 +81,7 @@ def _agreeing(threshold: float):
     """Connect the members of a cell whose signatures agree in enough places."""
 
     def edges(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("node")  # edges then lead to the smallest node
         nodes = cell.node.to_numpy()
         signs = np.frombuffer(b"".join(cell.signature), dtype="<u4").reshape(len(cell), -1)
         linked = np.zeros((len(cell), len(cell)), dtype=bool)
@@ -95,6 +96,7 @@ def _verified(threshold: float):
     """Exact Jaccard similarities within a cell: each member's links, and edges that connect them."""
 
     def links(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("node")
         nodes, copies, block = cell.node.to_numpy(), cell.copies.to_numpy(), cell.block.to_numpy()
         sets = [np.frombuffer(s, dtype=np.uint64) for s in cell.shingles]
         size = np.array([len(s) for s in sets], dtype=np.float32)
@@ -134,7 +136,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     sketches = stored(
         texts.select("doc_id", word_hashes(F.col("text")).alias("words")).mapInPandas(
             _sketch, "doc_id long, digest string, signature binary"
-        ),
+        ).dropDuplicates(["doc_id", "digest"]),
         "sketches",
     )
     same = stored(
@@ -185,4 +187,4 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     )
     with_words = sketches.select("doc_id", "digest").join(resolved, "digest").select("doc_id", "class_id", "links")
     without = texts.where(F.coalesce(~F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(True)))
-    return with_words.union(without.select("doc_id", "doc_id", F.lit(0).cast("long")))
+    return with_words.union(without.select("doc_id", "doc_id", F.lit(0).cast("long")).distinct())

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from keyledger.llm import toxicity
 from keyledger.llm.blocks import forest
 from keyledger.llm.components import connected_components
@@ -132,7 +133,9 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     classes = list(range(len(texts)))
     for a, b in forest(linked):
         classes = [min(classes[a], classes[b]) if c in (classes[a], classes[b]) else c for c in classes]
-    found = near_duplicates(docs(spark, texts)).orderBy("doc_id").collect()
+    table = docs(spark, texts)
+    repeated = table.union(table.where("doc_id in (0, 2, 6)"))
+    found = near_duplicates(repeated).orderBy("doc_id").collect()
     assert [(r.class_id, r.links) for r in found] == list(zip(classes, linked.sum(axis=1)))
     assert near_duplicates(empty).count() == 0
     assert prefix_depth(0.8, 0.5) > prefix_depth(0.8, 0.999)
@@ -222,3 +225,26 @@ def test_ledger_counts_each_batch_once(spark, scratch):
     assert total() == {("s", "en"): (1, 3), ("s", None): (1, 0)}
     ledger.commit("2", spark.createDataFrame([(("s", "en", "a b c"), ("s", "en", "a b")), (("s", None, None), None)], schema))
     assert total() == {("s", "en"): (1, 2)}
+
+
+def test_pipeline_keeps_each_clean_document_once(spark, scratch):
+    # "grumbo" is an insult made up for this test; the labels and the benchmark are too.
+    item = f"{prose(500, 25)}. {prose(501, 6)}."
+    clean = {i: prose(i, 60) for i in range(40)}
+    bad = {i: f"{prose(i, 20)} grumbo {prose(i + 300, 20)}" for i in range(100, 120)}
+    more = {200: clean[3] + "!", 201: f"{prose(201, 80)} {item}", 202: "Write to ann.lee@mail.example.com.", 203: None, 204: ""}
+    rows = [(i, text, None, "s", 1) for i, text in {**clean, **bad, **more}.items()]
+    rows += [rows[5], (None, prose(600, 30), "en", None, None), (None, prose(601, 30), "en", "s", 1)]
+    tables = {
+        "documents": (rows, "doc_id long, text string, lang string, source string, n_chars int"),
+        "labels": ([*((i, 0) for i in clean), *((i, 1) for i in bad), (None, 1), (7, None)], "doc_id long, toxic int"),
+        "benchmark": ([(1, item), (2, None)], "item_id long, text string"),
+    }
+    for folder, keep in (("some", True), ("none", False)):
+        for name, (own, schema) in tables.items():
+            spark.createDataFrame(own if keep else [], schema).write.parquet(f"{scratch}/{folder}/{name}.parquet")
+    packed = corpus_pipeline.run(spark, f"{scratch}/some").where("start = 0").select("doc_id").collect()
+    kept = [r.doc_id for r in packed]
+    assert sorted(i for i in kept if i is not None) == [*clean, 202, 203, 204]
+    assert kept.count(None) == 2
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
