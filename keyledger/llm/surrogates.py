@@ -8,14 +8,15 @@ that meet each other or a value of the corpus are drawn again.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.operators.stored import stored
 
+#: What stands before a secret and stays: its name, in any case, and a separator, with spaces and quotes around them.
+LABEL = r"""(?:(?i:password|passwd|secret|token|api[_-]?key)\\*+["']?+\h*+[=:]++>?+\h*+)++\\*+["']?+"""
+#: A secret between quotes, up to the closing one.
+QUOTED = "|".join(rf"(?<=[^\\]{q})(?=[^{q}\r\n]*[\p{{L}}\p{{N}}])(?:[^{q}\\\r\n]++|\\.)++(?={q})" for q in "\"'")
 #: What is looked for, in order of precedence where two begin at one place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
@@ -23,12 +24,12 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\p{L}\d])",
-    "secret": r"(?<=[=:] ?)(?<=(?:password|passwd|secret|token|api_key)[=:] ?)[^\s,;]{4,200}",
-    "key": r"(?<![\p{L}\d])(?:AKIA[A-Z0-9]{16}|(?=[a-f]{0,40}\d)[0-9a-f]{32,64})(?![\p{L}\d])",
+    "secret": rf"{LABEL}(?:{QUOTED}|[^\s,;]{{0,199}}[\p{{L}}\p{{N}}])",
+    "key": r"(?<![\p{L}\d])(?:AKIA[A-Z0-9]{16}|(?=[A-Fa-f]{0,40}\d)[0-9A-Fa-f]{32,64})(?![\p{L}\d])",
     "name": r"(?=\p{Lu})(?<=\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? )\p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?",
 }
-#: A text without a digit, @ or one of these has no value and needs no closer look.
-HINTS = ("AKIA", "password", "passwd", "secret", "token", "api_key", "Mr", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor")
+#: A text without one of these has no value and needs no closer look.
+HINT = r"[0-9@]|AKIA|(?i:passw|secret|token|api[_-]?key)|Mr|Ms|Herr|Frau|Monsieur|Madame|Señor"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Alphabets that a letter or digit is replaced from: each keeps script and case.
@@ -65,11 +66,13 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
         .otherwise("")
     )
     middle = F.substring(value, F.length(keep) + 1, F.length(value) - F.length(keep) - F.length(tail))
-    hexadecimal = (kind == "key") & value.rlike("^[0-9a-f]+$")
+    hexadecimal = (kind == "key") & value.rlike("^[0-9A-Fa-f]+$")
+    capitals = value.rlike("[A-F]") & ~value.rlike("[a-f]")
 
     def letter(char: Column, i: Column) -> Column:
         draw = F.xxhash64(seed, i)
-        out = F.when(hexadecimal, F.substring(F.lit("0123456789abcdef"), (F.pmod(draw, F.lit(16)) + 1).cast("int"), 1))
+        digit = F.substring(F.lit("0123456789abcdef"), (F.pmod(draw, F.lit(16)) + 1).cast("int"), 1)
+        out = F.when(hexadecimal, F.when(capitals | char.rlike("[A-F]"), F.upper(digit)).otherwise(digit))
         for alphabet in ALPHABETS:
             pick = (F.pmod(draw, F.lit(len(alphabet))) + 1).cast("int")
             out = out.when(F.instr(F.lit(alphabet), char) > 0, F.substring(F.lit(alphabet), pick, 1))
@@ -113,20 +116,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     personal data, stay as they are. ``key`` decides the surrogates: keep it
     secret, and use it again to have the same ones.
     """
-    hinted = reduce(or_, (F.col("text").contains(h) for h in HINTS)) | F.col("text").rlike("[0-9@]")
-    found = F.when(hinted, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     marked = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(found, F.array().cast("array<string>")).alias("found"))
     holders = stored(
         marked.where(F.size("found") > 0).select("row", "found", F.sha2("row.text", 256).alias("digest")), "personal_data"
     )
-    mentions = holders.select("digest", F.explode(F.array_distinct("found")).alias("value")).distinct()
+    value = lambda match: F.regexp_replace(match, f"^{LABEL}", "")
+    mentions = holders.select("digest", F.explode(F.array_distinct(F.transform("found", value))).alias("value")).distinct()
     table = surrogate_table(mentions, key)
     # Texts are told apart by digest, so copies share one map and doc_id may be null or repeated.
     maps = mentions.join(table, "value").groupBy("digest").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates")
     )
     between = F.split("row.text", ENTITY, -1)
-    instead = F.concat(F.transform("found", lambda v: F.col("surrogates")[v]), F.array(F.lit("")))
+    label = lambda match: F.regexp_extract(match, f"^{LABEL}", 0)
+    instead = F.concat(
+        F.transform("found", lambda m: F.concat(label(m), F.col("surrogates")[value(m)])), F.array(F.lit(""))
+    )
     text = F.array_join(F.zip_with(between, instead, lambda a, b: F.concat(a, b)), "")
     replaced = holders.join(maps, "digest").select(
         *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)

@@ -193,6 +193,21 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert replace_personal_data(empty, "k").count() == 0
 
 
+def test_secrets_are_found_in_every_spelling(spark):
+    # Passwords and keys are made up for this test.
+    key = "9233A8ECF7C5B09FE5949719B6B82BC4"
+    texts = [
+        'password = "hunter2"', "Password: hunter2", '{"password": "hunter2", "n": 1}', "API_KEY='hunter2'", "secret:hunter2",
+        r'{\"Token\" : \"hunter2\"}', f'TOKEN = "{key}"!!', f"see {key} there", "Password: x", 'token = {}; password = ""',
+    ]
+    out = [r.text for r in replace_personal_data(docs(spark, texts), "k").orderBy("doc_id").collect()]
+    for before, after in zip(texts[:8], out):
+        assert "hunter2" not in after and key not in after and len(after) == len(before)
+    assert out[0].startswith('password = "') and out[2].startswith('{"password": "') and out[2].endswith('", "n": 1}')
+    assert out[7][4:-6] == out[7][4:-6].upper() and out[6][9:-3] == out[7][4:-6]
+    assert out[8] != texts[8] and out[9] == texts[9]
+
+
 def test_licenses(spark, empty):
     texts = ["x y\nreleased under the  MIT license!\nz", "Released under the MIT License.", "the MIT", None, ""]
     found = find_licenses(docs(spark, texts)).orderBy("doc_id").collect()
