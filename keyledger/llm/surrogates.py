@@ -24,8 +24,8 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\p{L}\d])",
-    "secret": rf"{LABEL}(?:{QUOTED}|[^\s,;]{{0,199}}[\p{{L}}\p{{N}}])",
-    "key": r"(?<![\p{L}\d])(?:AKIA[A-Z0-9]{16}|(?=[A-Fa-f]{0,40}\d)[0-9A-Fa-f]{32,64})(?![\p{L}\d])",
+    "secret": rf"{LABEL}(?:{QUOTED}|[^\s,;]*[\p{{L}}\p{{N}}])",
+    "key": r"(?<![\p{L}\d])(?:AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+)(?![\p{L}\d])",
     "name": r"(?=\p{Lu})(?<=\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? )\p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?",
 }
 #: A text without one of these has no value and needs no closer look.

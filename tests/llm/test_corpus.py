@@ -208,6 +208,16 @@ def test_secrets_are_found_in_every_spelling(spark):
     assert out[8] != texts[8] and out[9] == texts[9]
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    # Tokens and keys are made up for this test.
+    token, key = "eyJh.bGci-Oi_J9" * 700, "0a1b2c3d" * 16
+    texts = [f"token={token} end", f'token: "{token}"', f"see {key} there", f'password = "{"correct horse, " * 400}"']
+    out = [r.text for r in replace_personal_data(docs(spark, texts), "k").orderBy("doc_id").collect()]
+    assert [len(t) for t in out] == [len(t) for t in texts]
+    assert out[0].startswith("token=") and out[0].endswith(" end") and out[0][6:-4] == out[1][8:-1]
+    assert not any(part in t for t in out for part in ("eyJh", "bGci", "0a1b2c3d", "correct", "horse"))
+
+
 def test_licenses(spark, empty):
     texts = ["x y\nreleased under the  MIT license!\nz", "Released under the MIT License.", "the MIT", None, ""]
     found = find_licenses(docs(spark, texts)).orderBy("doc_id").collect()
