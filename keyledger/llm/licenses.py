@@ -1,12 +1,16 @@
 """Find licence notices by the Dice coefficient of word bigrams.
 
-Each line of a document is compared with the wording of known notices. Two sets of a and b bigrams can't reach a
-coefficient t unless a is between b t / (2 - t) and b (2 - t) / t, so most
-lines are left out by their length alone.
+Windows of words, across line breaks, are compared with short notices, file
+headers and full licence texts. Two sets of a and b bigrams can't reach a
+coefficient t unless they share b t / (2 - t) and a is between that and
+b (2 - t) / t, so most documents are left out before any window is compared.
 """
 
 from __future__ import annotations
 
+import math
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,56 +24,100 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: What usually stands at the top of a source file.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+        General Public License for more details.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+        MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+#: Full licence texts, one file for each SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+
+def known_wordings() -> list[tuple[str, str]]:
+    """Every notice, header and full text with its licence."""
+    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    return [*NOTICES.items(), *HEADERS.items(), *texts]
 
 
 def words(text: Column) -> Column:
     """Lower-cased words; punctuation and white space only separate them."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(F.replace(text, F.lit("İ"), F.lit("I"))), r"[^\p{L}\p{N}]+"), "")
 
 
 def bigrams(of: Column) -> Column:
-    """The set of neighbouring word pairs; fewer than two words have none."""
+    """Neighbouring word pairs in order; fewer than two words have none."""
     pairs = F.greatest(F.size(of) - 1, F.lit(0))
-    return F.array_distinct(
-        F.zip_with(F.slice(of, 1, pairs), F.slice(of, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
-    )
+    return F.zip_with(F.slice(of, 1, pairs), F.slice(of, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def telling_words(wanted: list[str], least: int) -> set[str]:
+    """Words, the longest first, of which any ``least`` of the bigrams hold at least one."""
+    left, telling = [set(pair.split(" ")) for pair in wanted], set()
+    for word in sorted(set().union(*left), key=lambda w: (len(w), w), reverse=True):
+        if len(left) < least:
+            break
+        telling.add(word)
+        left = [pair for pair in left if word not in pair]
+    return telling
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, threshold: float = 0.7) -> DataFrame:
-    """The best coefficient of each notice in each document, from ``threshold`` on.
+    """The best coefficient of each licence in each document, from ``threshold`` on.
 
-    One row per document and notice: doc_id, license, dice and the wording
-    found. Repeated documents count once. Of equal wordings the first in
-    alphabetical order is given. Null and empty texts have no notice.
+    One row per document and licence: doc_id, license, dice and the wording
+    found. Repeated documents count once. Windows of all sizes that can reach
+    the threshold are compared, at every place; for wordings of 32 bigrams or
+    more, sizes and places go in steps of a sixteenth of the wording. Null and
+    empty texts have no notice.
     """
-    known = sorted((NOTICES if notices is None else notices).items())
+    known = known_wordings() if notices is None else list(notices.items())
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie between 0 and 1")
-    templates = docs.sparkSession.createDataFrame(known, "license string, notice string").select(
-        "license", bigrams(words(F.col("notice"))).alias("wanted")
-    )
-    rows = templates.collect()
-    if not rows:
+    ratio = threshold / (2 - threshold)
+    schema = "license string, wanted array<string>, least int, step int, sizes array<int>"
+    templates, telling = [], set()
+    wordings = docs.sparkSession.createDataFrame(known, "license string, notice string")
+    for r in wordings.select("license", F.array_distinct(bigrams(words(F.col("notice")))).alias("wanted")).collect():
+        n = len(r.wanted)
+        if n:
+            least, step = math.ceil(n * ratio - 1e-9), max(1, n // 16)
+            sizes = [*range(n, least - 1, -step), *range(n + step, math.floor(n / ratio + 1e-9) + 1, step)]
+            templates.append((r.license, r.wanted, least, step, sizes))
+            telling |= telling_words(r.wanted, least)
+    if not templates:
         return docs.limit(0).selectExpr("doc_id", "'' as license", "0d as dice", "'' as wording")
-    low = min(len(r.wanted) for r in rows) * threshold / (2 - threshold)
-    high = max(len(r.wanted) for r in rows) * (2 - threshold) / threshold
-    sections = (
-        docs.select("doc_id", F.explode(F.array_distinct(F.split("text", r"\R"))).alias("wording"))
-        .where(F.length("wording") >= 2 * low)
-        .withColumn("own", bigrams(words(F.col("wording"))))
-        .where(F.size("own").between(low, high))
+
+    def window(start: Column, size: Column) -> Column:
+        own = F.array_distinct(F.slice("own", start, size))
+        dice = 2.0 * F.size(F.array_intersect(own, "wanted")) / (F.size(own) + F.size("wanted"))
+        return F.struct(dice.alias("dice"), (-start).alias("before"), (-size).alias("less"))
+
+    places = F.filter(
+        F.expr("sequence(1, size(own), step)"),
+        lambda p: (F.col("step") > 1) | F.array_contains("wanted", F.element_at("own", p)),
     )
-    matches = []
-    for r in rows:
-        wanted = F.array(*map(F.lit, r.wanted))
-        size = F.size("own")
-        fits = size.between(len(r.wanted) * threshold / (2 - threshold), len(r.wanted) * (2 - threshold) / threshold)
-        dice = F.when(fits, 2.0 * F.size(F.array_intersect("own", wanted)) / (size + len(r.wanted)))
-        matches.append(F.struct(F.lit(r.license).alias("license"), dice.alias("dice")))
+    best = F.array_max(F.flatten(F.transform(places, lambda p: F.transform("sizes", lambda n: window(p, n)))))
+    pieces = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
     return (
-        sections.select("doc_id", "wording", F.explode(F.array(*matches)).alias("match"))
-        .where(F.col("match.dice") >= threshold)
-        .groupBy("doc_id", F.col("match.license").alias("license"))
-        .agg(F.min(F.struct((-F.col("match.dice")).alias("less"), "wording")).alias("first"))
+        docs.select("doc_id", "text")
+        .where(F.arrays_overlap(words(F.col("text")), F.array(*map(F.lit, sorted(telling)))))
+        .withColumn("own", bigrams(words(F.col("text"))))
+        .join(F.broadcast(docs.sparkSession.createDataFrame(templates, schema)))
+        .where((F.size("own") >= F.col("least")) & (F.size(F.array_intersect("own", "wanted")) >= F.col("least")))
+        .withColumn("best", best)
+        .where(F.col("best.dice") >= threshold)
+        .withColumn("wording", F.rtrim(F.array_join(F.slice(pieces, -F.col("best.before"), 1 - F.col("best.less")), "")))
+        .groupBy("doc_id", "license")
+        .agg(F.min(F.struct((-F.col("best.dice")).alias("less"), "wording")).alias("first"))
         .select("doc_id", "license", (-F.col("first.less")).alias("dice"), "first.wording")
     )

@@ -16,7 +16,7 @@ from keyledger.llm.blocks import forest
 from keyledger.llm.components import connected_components
 from keyledger.llm.decontamination import find_leaks
 from keyledger.llm.language_id import UNKNOWN, fit_profiles, identify
-from keyledger.llm.licenses import find_licenses
+from keyledger.llm.licenses import find_licenses, known_wordings
 from keyledger.llm.near_duplicates import near_duplicates, prefix_depth
 from keyledger.llm.packing import HarmonicBins, packed_pieces, piece_lengths
 from keyledger.llm.surrogates import replace_personal_data
@@ -225,6 +225,21 @@ def test_licenses(spark, empty):
     assert find_licenses(empty).count() == 0 and find_licenses(docs(spark, texts), {}).count() == 0
 
 
+def test_licenses_within_longer_texts(spark):
+    full = dict(known_wordings())
+    texts = [
+        "Copyright 2020 Jane Doe. Released under the MIT License.",
+        f"{prose(1, 300)} released under\nthe MIT License. {prose(2, 300)}",
+        f"{prose(3, 90)}\n{full['MIT']}\n{prose(4, 90)}",
+        f"{prose(5, 90)} {full['Apache-2.0']}",
+        prose(6, 300) + " The software is under the license of this and that, including any distribution.",
+    ]
+    found = {(r.doc_id, r.license): r for r in find_licenses(docs(spark, texts)).collect()}
+    assert {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "Apache-2.0")} <= set(found) and not any(i == 4 for i, _ in found)
+    assert found[0, "MIT"].wording == "Released under the MIT License." and found[1, "MIT"].dice == 1.0
+    assert found[2, "MIT"].dice > 0.9 and found[3, "Apache-2.0"].dice > 0.9
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
