@@ -1,8 +1,8 @@
-"""Documents that share most of their word n-grams, by a MinHash LSH forest.
+"""Documents that share most of their word n-grams, by MinHash with banding.
 
-A document's signature gives it a place in several prefix tries. Documents
-that share a prefix are candidates. The prefix starts at the full depth and
-is shortened until the expected recall reaches its target. Candidates whose
+A document's signature is cut into bands. Documents that share the first
+values of a band are candidates. How many values count is fixed beforehand,
+as many as the expected recall allows. Candidates whose
 signatures agree form groups, in which all Jaccard similarities are computed
 exactly. Texts with equal n-grams count as one until the end.
 """
