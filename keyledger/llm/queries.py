@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyledger.llm.bbit_minhash import near_copies
 from keyledger.llm.decontamination import find_leaks
+from keyledger.llm.filter_audit import audit_filters
 from keyledger.llm.language_id import held_out_languages
 from keyledger.llm.licenses import find_licenses
 from keyledger.llm.near_duplicates import near_duplicates
@@ -78,3 +80,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of the corpus by source and language."""
     return corpus_token_counts(read(spark, folder, "documents"))
+
+
+def copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are near copies of each other, and the one of each group that stays."""
+    return near_copies(read(spark, folder, "documents"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What quality filters remove in every order, for each language."""
+    return audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
