@@ -2,7 +2,7 @@
 
 A document is the set of its runs of five words. Of each of its ``HASHES``
 minima only the ``LOW_BITS`` low bits are kept, packed into bit planes, so a
-signature takes 48 bytes and two are compared by counting bits. Documents that
+signature takes 32 bytes and two are compared by counting bits. Documents that
 agree in a whole band of minima are candidates. Each is first compared with
 the smallest document of its band only. All others of a band are compared only
 where the band still holds documents of different components, so a group of
@@ -22,16 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.components import connected_components
+from keyledger.operators.sizing import materialize_bounded
 from keyledger.operators.stored import stored
 
 RUN_WORDS = 5
-#: Two documents with a similarity of 0.85 share a band with a probability of 0.9999997.
-BANDS, BAND_ROWS = 32, 6
-HASHES, LOW_BITS = BANDS * BAND_ROWS, 2
+#: Two documents with a similarity of 0.85 share a band with a probability of 0.99995.
+BANDS, BAND_ROWS = 21, 6
+HASHES, LOW_BITS = 128, 2
 #: 64-bit integers that hold one bit plane of a signature.
 PLANE = HASHES // 64
 #: Documents on each side of a task that compares signatures with each other.
-CELL_ROWS = 2_048
+CELL_ROWS = 1_024
+#: The most that the ids of documents whose full sets are needed may take, to be sent to every task.
+MEMBER_BYTES = 64 * 1024**2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -67,7 +70,7 @@ def minima(runs: np.ndarray) -> np.ndarray:
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band, of its number and its whole minima."""
-    rows = least.reshape(BANDS, BAND_ROWS).astype(np.uint64)
+    rows = least[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64) * _MIX
     for i in range(BAND_ROWS):
         keys = (keys ^ rows[:, i]) * _MIX
@@ -157,44 +160,50 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     signed = nodes.select("node", "bits")
     placed = nodes.select("node", F.explode("bands").alias("band"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = stored(texts.join(members, "doc_id", "left_semi").distinct().mapInPandas(_full_sets, "node long, runs array<long>"), "sets")
-        first = sets.select(F.col("node").alias("a"), F.col("runs").alias("own"))
-        second = sets.select(F.col("node").alias("b"), F.col("runs").alias("other"))
+    leaders = placed.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(placed.join(leaders.drop("n"), "band"), "shared_bands")
+    stars = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that are near copies: first by signature, then by full sets."""
+        close = stored(
+            pairs.join(signed.toDF("a", "own"), "a")
+            .join(signed.toDF("b", "other"), "b")
+            .where(differences(F.col("own"), F.col("other")) <= most)
+            .select("a", "b"),
+            "candidates",
+        )
+        members = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
+        holders = texts.join(materialize_bounded(members, MEMBER_BYTES).for_join(), "doc_id", "left_semi")
+        sets = stored(holders.distinct().mapInPandas(_full_sets, "node long, runs array<long>"), "sets")
         common = F.size(F.array_intersect("own", "other"))
         union = F.size("own") + F.size("other") - common
-        return stored(pairs.join(first, "a").join(second, "b").where(100 * common >= percent * union).select("a", "b"), "links")
+        return stored(
+            close.join(sets.toDF("a", "own"), "a")
+            .join(sets.toDF("b", "other"), "b")
+            .where(100 * common >= percent * union)
+            .select("a", "b"),
+            "links",
+        )
 
-    leaders = placed.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = placed.join(leaders, "band").where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    close = stored(
-        stars.distinct()
-        .join(signed.toDF("a", "own"), "a")
-        .join(signed.toDF("b", "other"), "b")
-        .where(differences(F.col("own"), F.col("other")) <= most)
-        .select("a", "b"),
-        "candidates",
-    )
     # One comparison connects most members of a group; only what stays apart needs more.
-    tried = close.groupBy("a").agg(F.min("b").alias("b"))
-    links = verified(tried)
+    tried = stored(stars.groupBy("a").agg(F.min("b").alias("b")), "first_pairs")
+    links = linked(tried)
     parts = stored(connected_components(links), "parts")
     labelled = stored(
         signed.join(parts, "node", "left").select("node", F.coalesce("component", "node").alias("label")), "labels"
     )
-    left = (
-        close.join(tried, ["a", "b"], "left_anti")
+    apart = (
+        stars.distinct()
         .join(labelled.toDF("a", "first"), "a")
         .join(labelled.toDF("b", "second"), "b")
         .where("first != second")
         .select("a", "b")
     )
-    across = _across(placed.join(labelled, "node"), signed, most)
-    rest = stored(left.union(across.join(tried, ["a", "b"], "left_anti")).distinct(), "candidates")
+    across = _across(shared.select("band", "node").join(labelled, "node"), signed, most)
+    rest = stored(apart.union(across).distinct().join(tried, ["a", "b"], "left_anti"), "other_pairs")
     if not rest.isEmpty():
-        parts = stored(connected_components(links.union(verified(rest))), "parts")
+        parts = stored(connected_components(links.union(linked(rest))), "parts")
     found = nodes.select("digest", "node").join(parts, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
