@@ -4,10 +4,11 @@ A document is the set of its runs of five words. Of each of its ``HASHES``
 minima only the ``LOW_BITS`` low bits are kept, packed into bit planes, so a
 signature takes 32 bytes and two are compared by counting bits. Documents that
 agree in a whole band of minima are candidates. Each is first compared with
-the smallest document of its band only. All others of a band are compared only
-where the band still holds documents of different components, so a group of
-many near copies costs a few comparisons a member. Whatever the signatures
-let through is confirmed on the full sets.
+the smallest document of a band only, which connects most members of a group
+at the cost of one comparison each. Bands that still hold documents of different
+components are then compared in full, within tasks of bounded size: by signature
+first, and in the groups that this leaves by full sets. Tasks return the edges that
+connect documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ BANDS, BAND_ROWS = 21, 6
 HASHES, LOW_BITS = 128, 2
 #: 64-bit integers that hold one bit plane of a signature.
 PLANE = HASHES // 64
-#: Documents on each side of a task that compares signatures with each other.
-CELL_ROWS = 1_024
+#: Signatures, and word runs of full sets, on each side of a task that compares documents with each other.
+CELL_ROWS, CELL_RUNS = 1_024, 1_000_000
 #: The most that the ids of documents whose full sets are needed may take, to be sent to every task.
 MEMBER_BYTES = 64 * 1024**2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -117,26 +118,65 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"node": batch.doc_id, "runs": [word_runs(t).view(np.int64) for t in batch.text]})
+        yield pd.DataFrame({"node": batch.doc_id, "data": [word_runs(t).view(np.int64) for t in batch.text]})
 
 
 def _alike(most: int):
-    """Pairs of a cell with different components whose signatures are close enough."""
+    """Which documents of a cell have a signature close to a given one."""
 
-    def pairs(cell: pd.DataFrame) -> pd.DataFrame:
-        some, every = cell[cell.apart], cell[~cell.apart]
-        nodes, labels = every.node.to_numpy(), every.label.to_numpy()
+    def matcher(every: pd.Series):
         planes = lambda rows: np.array(rows, dtype=np.int64).reshape(-1, LOW_BITS * PLANE).view(np.uint64)
-        bits = planes(every.bits.tolist())
+        bits = planes(every.tolist())
+
+        def match(own: np.ndarray) -> np.ndarray:
+            unequal = bits ^ planes([own])
+            return np.bitwise_count(unequal[:, :PLANE] | unequal[:, PLANE:]).sum(axis=1) <= most
+
+        return match
+
+    return matcher
+
+
+def _near(percent: int):
+    """Which documents of a cell share ``percent`` of the runs that they or a given one have."""
+
+    def matcher(every: pd.Series):
+        known, place = np.unique(np.concatenate(every.to_list()), return_inverse=True)
+        sizes = every.str.len().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+
+        def match(own: np.ndarray) -> np.ndarray:
+            there = np.isin(known, own, assume_unique=True)
+            common = np.add.reduceat(there[place], starts, dtype=np.int64)
+            return 100 * common >= percent * (sizes + len(own) - common)
+
+        return match
+
+    return matcher
+
+
+def _edges(matcher):
+    """Edges that connect the documents of a cell whose ``data`` match and which nothing connects yet."""
+
+    def edges(cell: pd.DataFrame) -> pd.DataFrame:
+        some, every = cell[cell.apart], cell[~cell.apart]
         found = []
-        for node, label, own in zip(some.node, some.label, planes(some.bits.tolist())):
-            unequal = bits ^ own
-            count = np.bitwise_count(unequal[:, :PLANE] | unequal[:, PLANE:]).sum(axis=1)
-            for other in nodes[(count <= most) & (labels != label)].tolist():
-                found.append((max(node, other), min(node, other)))
+        if len(some) and len(every):
+            match = matcher(every.data)
+            nodes, part = every.node.to_numpy(), every.label.to_numpy().copy()
+            joined: dict[int, int] = {}
+            for node, label, own in zip(some.node, some.label, some.data):
+                while label in joined:
+                    label = joined[label]
+                others, first = np.unique(np.where(match(own), part, label), return_index=True)
+                for other, at in zip(others.tolist(), first.tolist()):
+                    if other != label:
+                        found.append((node, nodes[at]))
+                        part[part == other] = label
+                        joined[other] = label
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return pairs
+    return edges
 
 
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -164,27 +204,20 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     shared = stored(placed.join(leaders.drop("n"), "band"), "shared_bands")
     stars = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
+    def full_sets(members: DataFrame) -> DataFrame:
+        """The runs (node, data) of some documents."""
+        wanted = materialize_bounded(members.select(F.col("node").alias("doc_id")).distinct(), MEMBER_BYTES)
+        holders = texts.join(wanted.for_join(), "doc_id", "left_semi").distinct()
+        return stored(holders.mapInPandas(_full_sets, "node long, data array<long>"), "sets")
+
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` that are near copies: first by signature, then by full sets."""
-        close = stored(
-            pairs.join(signed.toDF("a", "own"), "a")
-            .join(signed.toDF("b", "other"), "b")
-            .where(differences(F.col("own"), F.col("other")) <= most)
-            .select("a", "b"),
-            "candidates",
-        )
-        members = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-        holders = texts.join(materialize_bounded(members, MEMBER_BYTES).for_join(), "doc_id", "left_semi")
-        sets = stored(holders.distinct().mapInPandas(_full_sets, "node long, runs array<long>"), "sets")
+        close = stored(_by_signature(pairs, signed, most), "candidates")
+        sets = full_sets(close.select(F.col("a").alias("node")).union(close.select("b")))
         common = F.size(F.array_intersect("own", "other"))
         union = F.size("own") + F.size("other") - common
-        return stored(
-            close.join(sets.toDF("a", "own"), "a")
-            .join(sets.toDF("b", "other"), "b")
-            .where(100 * common >= percent * union)
-            .select("a", "b"),
-            "links",
-        )
+        both = close.join(sets.toDF("a", "own"), "a").join(sets.toDF("b", "other"), "b")
+        return stored(both.where(100 * common >= percent * union).select("a", "b"), "links")
 
     # One comparison connects most members of a group; only what stays apart needs more.
     tried = stored(stars.groupBy("a").agg(F.min("b").alias("b")), "first_pairs")
@@ -195,15 +228,22 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     apart = (
         stars.distinct()
+        .join(tried, ["a", "b"], "left_anti")
         .join(labelled.toDF("a", "first"), "a")
         .join(labelled.toDF("b", "second"), "b")
         .where("first != second")
         .select("a", "b")
     )
-    across = _across(shared.select("band", "node").join(labelled, "node"), signed, most)
-    rest = stored(apart.union(across).distinct().join(tried, ["a", "b"], "left_anti"), "other_pairs")
-    if not rest.isEmpty():
-        parts = stored(connected_components(links.union(linked(rest))), "parts")
+    in_bands = _compare(shared.select(F.col("band").alias("group"), "node").join(labelled, "node"), signed, CELL_ROWS, _alike(most), 3)
+    close = stored(_by_signature(apart, signed, most).union(in_bands), "close_pairs")
+    if not close.isEmpty():
+        known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = stored(connected_components(close.union(known)), "close_groups")
+        members = groups.select(F.col("component").alias("group"), "node").join(labelled, "node")
+        several = members.groupBy("group").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+        mixed = stored(members.join(several.select("group"), "group", "left_semi"), "mixed_groups")
+        more = _compare(mixed, full_sets(mixed.select("node")), CELL_RUNS, _near(percent))
+        parts = stored(connected_components(links.union(stored(more, "links"))), "parts")
     found = nodes.select("digest", "node").join(parts, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
@@ -216,30 +256,36 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def _across(members: DataFrame, signed: DataFrame, most: int) -> DataFrame:
-    """Close pairs (a, b) of a band whose documents (band, node, label) have different labels.
+def _by_signature(pairs: DataFrame, signed: DataFrame, most: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose signatures differ in ``most`` minima at most."""
+    both = pairs.join(signed.toDF("a", "own"), "a").join(signed.toDF("b", "other"), "b")
+    return both.where(differences(F.col("own"), F.col("other")) <= most).select("a", "b")
 
-    Only documents outside a band's largest component are compared, each with
-    the whole band, in cells of at most about ``2 * CELL_ROWS`` documents. Bands with the same
-    documents are compared once.
+
+def _compare(members: DataFrame, data: DataFrame, limit: int, matcher, least: int = 2) -> DataFrame:
+    """Edges (a, b) that connect matching documents with different labels within each group.
+
+    ``members`` has group, node and label, ``data`` each node's signature or set. Only documents outside a
+    group's largest component are compared, each with the whole group, in cells of about ``limit`` values on
+    each side. Groups with the same documents are compared once, those with fewer than ``least`` not at all.
     """
     mixed = (
-        members.groupBy("band", "label")
+        members.groupBy("group", "label")
         .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("mix"))
-        .groupBy("band")
+        .groupBy("group")
         .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("label", "n").alias("main"), F.bit_xor("mix").alias("mix"))
-        .where("n > 2 and most < n")
+        .where(f"n >= {least} and most < n")
         .groupBy("n", "mix", "most", "main")
-        .agg(F.min("band").alias("band"))
+        .agg(F.min("group").alias("group"))
     )
-    blocks = lambda n: F.ceil(n / CELL_ROWS)
-    sized = members.join(mixed, "band").join(signed, "node").withColumns(
-        {"whole": blocks(F.col("n")), "part": blocks(F.col("n") - F.col("most"))}
-    )
-    place, columns = F.xxhash64("node"), ["band", "node", "label", "bits"]
+    found = members.join(mixed, "group").join(data.toDF("node", "data"), "node").withColumn("apart", F.col("label") != F.col("main"))
+    found = stored(found.select("group", "node", "label", "data", "apart"), "compared")
+    size = F.lit(1) if limit == CELL_ROWS else F.size("data")
+    blocks = lambda which: F.greatest(F.ceil(F.sum(F.when(which, size)) / limit), F.lit(1))
+    sized = found.join(found.groupBy("group").agg(blocks(F.lit(True)).alias("whole"), blocks(F.col("apart")).alias("part")), "group")
+    place = F.xxhash64("node")
     each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    columns = ["group", "node", "label", "data"]
     every = sized.select(*columns, F.lit(False).alias("apart"), F.pmod(place, "whole").alias("high"), each("part").alias("low"))
-    some = sized.where("label != main").select(
-        *columns, F.lit(True).alias("apart"), each("whole").alias("high"), F.pmod(place, "part").alias("low")
-    )
-    return every.union(some).groupBy("band", "high", "low").applyInPandas(_alike(most), "a long, b long")
+    some = sized.where("apart").select(*columns, "apart", each("whole").alias("high"), F.pmod(place, "part").alias("low"))
+    return every.union(some).groupBy("group", "high", "low").applyInPandas(_edges(matcher), "a long, b long")

@@ -58,6 +58,7 @@ def test_components_equal_all_pairs(spark, texts):
 def test_every_member_of_a_mixed_band_is_compared(spark, monkeypatch):
     """The smallest document is near none, yet shares bands with others that are near each other."""
     monkeypatch.setattr(bbit_minhash, "CELL_ROWS", 4)
+    monkeypatch.setattr(bbit_minhash, "CELL_RUNS", 2_000)
     base = prose(8, 400).split()
     first = altered(1, base, 22)
     rows = [first] + [altered(10 + i, base, 4) for i in range(30)] + [altered(50 + i, first.split(), 4) for i in range(12)]
