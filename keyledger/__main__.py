@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from keyledger.jobs import database, drops, files, streams, tables, target
+from keyledger.jobs import database, drops, exchange, files, history, streams, tables, target
 from keyledger.session import build_session
 
-MODULES = (tables, drops, target, files, streams, database)
+MODULES = (tables, drops, target, history, exchange, files, streams, database)
 
 
 def jobs() -> dict:

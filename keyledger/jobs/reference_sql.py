@@ -208,7 +208,8 @@ TWO_DAYS_UPSERT = (
 )
 
 STRICT_DAY_UPSERT = (
-    f"WITH {TARGET_CTE}, d AS (SELECT DISTINCT * FROM delta_rows WHERE drop_date = DATE {RUN_DATE!r}), "
+    f"WITH {TARGET_CTE}, d AS (SELECT * FROM delta_rows WHERE drop_date = DATE {RUN_DATE!r} "
+    "QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY loaded_at DESC) = 1), "
     "bad AS (SELECT count(*) AS n FROM (SELECT ID FROM d GROUP BY ID HAVING count(*) > 1 OR ID IS NULL)), "
     "applied AS (SELECT * FROM target WHERE ID NOT IN (SELECT ID FROM d WHERE ID IS NOT NULL) "
     f"UNION ALL SELECT ID, {ROUNDED} FROM d) "
@@ -577,3 +578,78 @@ ORACLES.update(
         "streaming_drop_ingest": INGESTED_DROP_ROWS,
     }
 )
+
+_WINNERS = (
+    f"{TARGET_CTE}, w AS (SELECT ID, drop_date, {ROUNDED} FROM delta_rows WHERE ID IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY ID, drop_date ORDER BY line_no DESC, loaded_at DESC) = 1)"
+)
+
+
+def _as_of(day: str, name: str) -> str:
+    """The target after all drops up to ``day``."""
+    return (
+        f"{name}_w AS (SELECT * FROM w WHERE drop_date <= DATE {day!r} QUALIFY row_number() OVER (PARTITION BY ID ORDER BY drop_date DESC) = 1), "
+        f"{name} AS (SELECT {ALL_ID}, NULL::DATE AS drop_date FROM target WHERE ID NOT IN (SELECT ID FROM {name}_w) "
+        f"UNION ALL SELECT {ALL_ID}, drop_date FROM {name}_w)"
+    )
+
+
+WITHDRAWN_ROWS = (
+    f"WITH {_WINNERS}, gone AS (SELECT ID FROM w GROUP BY ID HAVING max(drop_date) = DATE {RUN_DATE!r}), "
+    f"{_as_of('2024-06-13', 'old')} "
+    "SELECT gone.ID, CASE WHEN old.ID IS NULL THEN 'delete' ELSE 'restore' END AS action, old.drop_date, "
+    + _list(MEASURES, "old.") + " FROM gone LEFT JOIN old ON gone.ID = old.ID"
+)
+
+CHANGED_ROWS = (
+    f"WITH {_WINNERS}, {_as_of('2024-05-31', 'old')}, {_as_of('2024-06-30', 'now')}, "
+    "d AS (SELECT now.*, CASE WHEN old.ID IS NULL THEN 'insert' ELSE 'update' END AS change, list_filter(["
+    + ", ".join(f"CASE WHEN old.ID IS NULL OR old.{m} IS DISTINCT FROM now.{m} THEN '{m}' END" for m in MEASURES)
+    + "], lambda x: x IS NOT NULL) AS changed FROM now LEFT JOIN old ON old.ID = now.ID) "
+    f"SELECT ID, change, changed, {ALL} FROM d WHERE len(changed) > 0"
+)
+
+TOTALS_BY_DAY = (
+    f"WITH {_WINNERS}, days AS (SELECT DISTINCT drop_date FROM delta_rows), "
+    "s AS (SELECT ID, drop_date, lead(drop_date) OVER (PARTITION BY ID ORDER BY drop_date) AS until, "
+    "row_number() OVER (PARTITION BY ID ORDER BY drop_date) = 1 AND ID NOT IN (SELECT ID FROM target) AS fresh, "
+    f"{ALL} FROM w), "
+    "spans AS (SELECT drop_date AS since, until, " + ALL + " FROM s UNION ALL SELECT NULL, f.d, " + _list(MEASURES, "t.")
+    + " FROM target t LEFT JOIN (SELECT ID, min(drop_date) AS d FROM w GROUP BY ID) f ON f.ID = t.ID), "
+    "tot AS (SELECT days.drop_date, count(*) AS rows, " + ", ".join(f"coalesce(sum({m}), 0)::BIGINT AS {m}" for m in MEASURES)
+    + " FROM days JOIN spans ON (since IS NULL OR since <= days.drop_date) AND (until IS NULL OR until > days.drop_date) GROUP BY ALL), "
+    "acts AS (SELECT drop_date, count(*) FILTER (WHERE fresh) AS inserts, count(*) FILTER (WHERE NOT fresh) AS updates FROM s GROUP BY ALL) "
+    f"SELECT tot.drop_date, rows, coalesce(inserts, 0) AS inserts, coalesce(updates, 0) AS updates, {ALL} "
+    "FROM tot LEFT JOIN acts ON acts.drop_date = tot.drop_date"
+)
+
+ORACLES.update(
+    {
+        "withdraw_drop": WITHDRAWN_ROWS,
+        "target_changes_between": CHANGED_ROWS,
+        "daily_target_totals": TOTALS_BY_DAY,
+    }
+)
+
+TARGET_AS_FIXED_WIDTH = (
+    f"WITH {TARGET_CTE} SELECT {ALL_ID}, concat("
+    + ", ".join(f"lpad(coalesce({c}::VARCHAR, ''), 20, ' ')" for c in ["ID", *MEASURES])
+    + ") AS line FROM target"
+)
+
+_QUOTED = [f'"{c}"' for c in ["ID", *MEASURES]]
+
+DAY_UPSERT_SCRIPT = (
+    f"WITH {_day_winners(f'drop_date = DATE {RUN_DATE!r}', 'd')}, r AS (SELECT ID, {ROUNDED} FROM d), "
+    "n AS (SELECT count(*) AS n FROM r), "
+    "v AS (SELECT row_number() OVER (ORDER BY ID) + 1 AS line_no, '(' || concat_ws(', ', "
+    + ", ".join(f"coalesce({c}::VARCHAR, 'NULL')" for c in ["ID", *MEASURES])
+    + ") || ')' AS text FROM r) "
+    f"SELECT 1::BIGINT AS line_no, 'INSERT INTO newtable ({', '.join(_QUOTED)}) VALUES' AS line FROM n WHERE n > 0 "
+    "UNION ALL SELECT line_no, text || CASE WHEN line_no = n + 1 THEN '' ELSE ',' END FROM v, n "
+    "UNION ALL SELECT n + 2, 'ON CONFLICT (\"ID\") DO UPDATE SET "
+    + ", ".join(f"{c} = EXCLUDED.{c}" for c in _QUOTED)
+    + ";' FROM n WHERE n > 0"
+)
+
+ORACLES.update({"fixed_width_exchange": TARGET_AS_FIXED_WIDTH, "postgres_upsert_script": DAY_UPSERT_SCRIPT})

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 
 from keyledger.functions.names import DROP_DATE, KEY, LINE_NO, LOADED_AT, MEASURES, TARGET_COLUMNS
 from keyledger.operators.columns import drop_columns_matching
-from keyledger.operators.drops import drop_winners, for_day, latest_per_key, up_to_day
+from keyledger.operators.drops import dedupe_drop_rows, drop_winners, for_day, latest_per_key, up_to_day
 from keyledger.operators.joins import join_target
 from keyledger.operators.ordering import range_layout, with_row_index
 from keyledger.operators.upsert import DropKeyError, check_unique_keys, key_violations, upsert, upsert_columns, upsert_newest
@@ -62,8 +62,8 @@ def upsert_day(target: DataFrame, delta: DataFrame, run_date: str | dt.date) ->
 
 
 def strict_drop(delta: DataFrame, run_date: str | dt.date) -> DataFrame:
-    """One day's rows for a strict upsert: only exact repeated rows are removed."""
-    return for_day(delta, run_date).dropDuplicates().select(*TARGET_COLUMNS)
+    """One day's rows for a strict upsert: the latest landed copy of each line."""
+    return dedupe_drop_rows(for_day(delta, run_date)).select(*TARGET_COLUMNS)
 
 
 def strict_drop_violations(delta: DataFrame, run_date: str | dt.date) -> DataFrame:
@@ -76,8 +76,8 @@ def upsert_day_strict(
 ) -> tuple[DataFrame, DropKeyError | None]:
     """Apply one day's drop only when its keys are valid.
 
-    The drop is the day's rows with exact repeated rows removed. A NULL or
-    repeated ``ID`` leaves the target untouched and returns the error, which
+    Repeated and republished copies of a line count once, as landed last. A NULL
+    ``ID``, or one on two lines, leaves the target untouched and returns the error, which
     names the offending keys.
     """
     drop = strict_drop(delta, run_date)
