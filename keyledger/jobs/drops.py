@@ -24,8 +24,9 @@ def delta_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     classification twice.
     """
     location = f"{run_folder(spark, 'delta_quarantine')}/classified"
-    ops.classify_rows(delta_rows(spark, folder)).write.partitionBy("status").parquet(location)
-    stored = spark.read.parquet(location)
+    classified = ops.classify_rows(delta_rows(spark, folder))
+    classified.write.partitionBy("status").parquet(location)
+    stored = spark.read.schema(classified.schema).parquet(location)
     return stored.select("drop_date", "line_no", "loaded_at", "ID", "status")
 
 

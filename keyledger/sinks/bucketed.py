@@ -156,7 +156,7 @@ class BucketedTable:
             return version, location, sorted(buckets)
         written = [
             int(r[BUCKET])
-            for r in self.spark.read.parquet(location).select(BUCKET).distinct().collect()
+            for r in self.spark.read.schema(rows.schema).parquet(location).select(BUCKET).distinct().collect()
         ]
         return version, location, written
 
@@ -181,7 +181,8 @@ class BucketedTable:
         last, mapping = self.state()
         version, location, written = self._write(rows, last + 1)
         entries = [(b, f"{location}/{BUCKET}={b}") for b in written]
-        if emptied := sorted(set(mapping) - set(written)):
+        # A table without rows has one empty bucket, so that it has a version and a schema.
+        if emptied := sorted(set(mapping) - set(written)) or [0] * (not written):
             nothing = f"{self.root}/empty-{uuid.uuid4().hex[:12]}"
             df.limit(0).write.parquet(nothing)
             entries += [(b, nothing) for b in emptied]
