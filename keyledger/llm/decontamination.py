@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.language_id import chunks
+from keyledger.operators.stored import stored
 
 WORD = re.compile(r"[^\W_]+")
 K1, B = 1.2, 0.75
@@ -54,6 +55,29 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(wanted & there) / len(wanted) if wanted else 1.0
 
 
+def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each item's distinct words, and a row without a word that has their whole number."""
+    for batch in batches:
+        rows = [row for words in map(word_list, batch.text) if words for row in [(None, len(words)), *((w, None) for w in set(words))]]
+        yield pd.DataFrame(rows, columns=["term", "words"]).astype({"words": "Int64"})
+
+
+class BenchmarkCounts:
+    """Counts over all items of a benchmark, so that scores do not depend on how it is split into indexes."""
+
+    def __init__(self, items: DataFrame):
+        terms = stored(items.select("text").mapInPandas(_terms, "term string, words long"), "benchmark_terms")
+        sizes = terms.where("term is null").agg(F.count("words"), F.avg("words"), F.max("words")).first()
+        self.items, self.mean_words, self.longest = sizes[0], sizes[1] or 1.0, int(sizes[2] or 1)
+        self._holding = stored(terms.where("term is not null").groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term_counts")
+
+    def holding(self, terms: list[str]) -> list[int]:
+        """How many items hold each of the terms of one index."""
+        wanted = self._holding.sparkSession.createDataFrame([(t,) for t in terms], "term string")
+        counts = dict(map(tuple, self._holding.join(F.broadcast(wanted), "term").collect()))
+        return [counts[t] for t in terms]
+
+
 class ItemIndex:
     """Postings of items in blocks, with each term's share of an item's own score.
 
@@ -61,21 +85,21 @@ class ItemIndex:
     in each block; the last row of both stands for unknown words.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], known: BenchmarkCounts):
         self.items = [(item, question_and_answer(text)) for item, text in items if word_list(text)]
         counts = [Counter(question + answer) for _, (question, answer) in self.items]
         lengths = np.array([sum(c.values()) for c in counts], dtype=float)
-        self.half = int(lengths.max(initial=1))
-        found = Counter(t for c in counts for t in c)
+        self.half = known.longest
+        found = sorted(set().union(*counts))
         self.terms = {t: i for i, t in enumerate(found)}
-        df = np.array(list(found.values()), dtype=float)
-        idf = np.log(1 + (len(counts) - df + 0.5) / (df + 0.5))
+        df = np.array(known.holding(found), dtype=float)
+        idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
         self.block_most = np.zeros((len(found) + 1, -(-len(counts) // BLOCK_ITEMS)), dtype=np.float32)
         postings: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in self.block_most[0]]
         for i, count in enumerate(counts):
             ids = np.array([self.terms[t] for t in count])
             tf = np.array(list(count.values()), dtype=float)
-            gain = idf[ids] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[i] / lengths.mean()))
+            gain = idf[ids] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[i] / known.mean_words))
             share, block = gain / gain.sum(), i // BLOCK_ITEMS
             self.block_most[ids, block] = np.maximum(self.block_most[ids, block], share)
             postings[block].append((ids, share))
@@ -149,10 +173,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, le
 
     Passages are twice as long as the longest item and overlap by half, so an
     item lies within one. Large benchmarks are indexed in blocks of
-    ``INDEX_CHARS`` characters, each compared with all documents. Null and
+    ``INDEX_CHARS`` characters, each compared with all documents; scores are the same as in one index. Null and
     empty texts match nothing; repeated items count once.
     """
-    rows = benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator()
+    items = stored(benchmark.select("item_id", "text").where("text is not null").distinct(), "benchmark_items")
+    known, rows = BenchmarkCounts(items), items.orderBy("item_id", "text").toLocalIterator()
 
     def indexes() -> Iterator[ItemIndex]:
         part, size = [], 0
@@ -160,9 +185,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, le
             part.append((item, text))
             size += len(text)
             if size >= INDEX_CHARS:
-                yield ItemIndex(part)
+                yield ItemIndex(part, known)
                 part, size = [], 0
-        yield ItemIndex(part)
+        yield ItemIndex(part, known)
 
     out = docs.sparkSession.createDataFrame([], LEAKS)
     for number, index in enumerate(indexes()):

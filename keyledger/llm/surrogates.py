@@ -19,17 +19,17 @@ LABEL = r"""(?:(?i:password|passwd|secret|token|api[_-]?key)\\*+["']?+\h*+[=:]++
 QUOTED = "|".join(rf"(?<=[^\\]{q})(?=[^{q}\r\n]*[\p{{L}}\p{{N}}])(?:[^{q}\\\r\n]++|\\.)++(?={q})" for q in "\"'")
 #: What is looked for, in order of precedence where two begin at one place.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)|(?<![\d.])\d{3}\.\d{3}\.\d{4}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\p{L}\d])",
     "secret": rf"{LABEL}(?:{QUOTED}|[^\s,;]*[\p{{L}}\p{{N}}])",
-    "key": r"(?<![\p{L}\d])(?:AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+)(?![\p{L}\d])",
-    "name": r"(?=\p{Lu})(?<=\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? )\p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?",
+    "key": r"(?<![\p{L}\d])(?:AKIA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36,}+|(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+)(?![\p{L}\d])",
+    "name": r"(?=\p{Lu})(?<=\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
 }
 #: A text without one of these has no value and needs no closer look.
-HINT = r"[0-9@]|AKIA|(?i:passw|secret|token|api[_-]?key)|Mr|Ms|Herr|Frau|Monsieur|Madame|Señor"
+HINT = r"[0-9@]|AKIA|(?i:passw|secret|token|api[_-]?key)|Mr|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Alphabets that a letter or digit is replaced from: each keeps script and case.
@@ -49,7 +49,7 @@ def kind_of(value: Column) -> Column:
 def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     """A value of the same kind, length, script and case, drawn by a keyed hash.
 
-    Separators, a phone's country code, a card's first digit, ``AKIA`` and an
+    Separators, a phone's country code, a card's first digit, a key's ``AKIA`` or ``ghp_`` and an
     e-mail's last label stay. Names keep a last "a" or "e", which often marks
     the gender. Numbers in an IP address stay below 256.
     """
@@ -58,6 +58,7 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
         F.when(kind == "phone", F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0))
         .when(kind == "card", F.substring(value, 1, 1))
         .when(value.startswith("AKIA"), "AKIA")
+        .when((kind == "key") & value.startswith("gh"), F.substring(value, 1, 4))
         .otherwise("")
     )
     tail = (

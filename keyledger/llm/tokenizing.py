@@ -12,6 +12,9 @@ from tokenizers import Tokenizer
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that the vocabulary has whole, with their ids.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 
 class ByteBpe:
     """Encodes text with the vocabulary ``byte_bpe_50k`` of a tokenizer folder.
@@ -25,19 +28,18 @@ class ByteBpe:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._fast = tiktoken.Encoding(
-            "byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
         )
         self._slow: Tokenizer | None = None
 
     def encode(self, text: str) -> list[int]:
         try:
-            return self._fast.encode_ordinary(text)
+            return self._fast.encode(text, allowed_special="all")
         except BaseException as error:  # the Rust encoder panics outside Exception
             if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError)):
                 raise
             if self._slow is None:
                 self._slow = Tokenizer.from_file(self._json)
-                self._slow.encode_special_tokens = True
             return self._slow.encode(text, add_special_tokens=False).ids
 
 

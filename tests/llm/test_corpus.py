@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from keyledger.llm import toxicity
+from keyledger.llm import decontamination, toxicity
 from keyledger.llm.blocks import forest
 from keyledger.llm.components import connected_components
 from keyledger.llm.decontamination import find_leaks
@@ -47,7 +47,6 @@ def empty(spark):
 def test_packing_keeps_every_token_without_padding(spark, empty):
     texts = [None, "", prose(1, 900), "ab<|endoftext|> é\n\n  x", prose(2, 40), prose(2, 40), "\U0001f600" * 30]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
     pieces, bins = packed_pieces(docs(spark, texts)).collect(), {}
     reached = dict.fromkeys(range(len(texts)), 0)
@@ -157,6 +156,16 @@ def test_leaked_items_are_found_and_others_not(spark, empty):
     assert find_leaks(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_leak_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items = [f"{prose(i + 50, 25 + i % 9)}. {prose(i + 80, 6)}." for i in range(40)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = docs(spark, [f"{prose(i, 90)} {items[9 * i].split(' ', 5)[5]} {prose(i + 9, 90)}" for i in range(4)])
+    found = lambda: sorted((r.doc_id, r.item_id, round(r.score, 6)) for r in find_leaks(texts, bench).collect())
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", 2_000)
+    assert len(whole) == 4 and all(score < 1 for _, _, score in whole) and found() == whole
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(700)]
@@ -218,6 +227,17 @@ def test_long_secrets_are_replaced_whole(spark):
     assert not any(part in t for t in out for part in ("eyJh", "bGci", "0a1b2c3d", "correct", "horse"))
 
 
+def test_long_addresses_and_more_formats(spark):
+    # People, numbers and keys are made up for this test.
+    texts = [
+        f"Write to {'x' * 70}.y@{'sub' * 30}.example.com now", "Call 555.123.4567 now", "Dr Jane Miller said", f"use ghp_{'a1B2' * 9} here",
+        "Version 1.555.123.4567 stays",
+    ]
+    out = [r.text for r in replace_personal_data(docs(spark, texts), "k").orderBy("doc_id").collect()]
+    assert "xxx" not in out[0] and "subsub" not in out[0] and "4567" not in out[1] and "Miller" not in out[2] and "a1B2" not in out[3]
+    assert out[2].startswith("Dr ") and "ghp_" in out[3] and out[4] == texts[4]
+
+
 def test_licenses(spark, empty):
     texts = ["x y\nreleased under the  MIT license!\nz", "Released under the MIT License.", "the MIT", None, ""]
     found = find_licenses(docs(spark, texts)).orderBy("doc_id").collect()
