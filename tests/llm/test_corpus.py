@@ -260,6 +260,30 @@ def test_licenses_within_longer_texts(spark):
     assert found[2, "MIT"].dice > 0.9 and found[3, "Apache-2.0"].dice > 0.9
 
 
+def test_license_scores_equal_brute_force(spark):
+    wording = prose(40, 70) + " " + prose(41, 12) * 2
+    def pairs(text):
+        own = text.split()
+        return list(zip(own, own[1:]))
+    wanted, texts = pairs(wording), []
+    for seed in range(24):
+        rng, own = random.Random(seed), wording.split()
+        for _ in range(rng.randrange(2, 12)):
+            at = rng.randrange(len(own))
+            own[at : at + rng.randrange(3)] = prose(rng.randrange(10**6), rng.randrange(1, 4)).split()
+        texts.append(f"{prose(seed, 30)} {' '.join(own)} {prose(seed + 50, 30)}")
+    longest, best = int(len(wanted) / (0.7 / 1.3) + 1e-9), {}
+    for i, text in enumerate(texts):
+        own = pairs(text)
+        for start in range(len(own)):
+            for end in range(start + 1, min(len(own), start + longest) + 1):
+                part = set(own[start:end])
+                dice = 2 * len(part & set(wanted)) / (len(part) + len(set(wanted)))
+                best[i] = max(best.get(i, 0), dice)
+    found = {r.doc_id: r.dice for r in find_licenses(docs(spark, texts), {"own": wording}).collect()}
+    assert found == pytest.approx({i: dice for i, dice in best.items() if dice >= 0.7}) and 5 < len(found)
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
