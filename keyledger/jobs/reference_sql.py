@@ -275,11 +275,26 @@ GENERATED_DELTA = (
 
 _GENERATED_IDS = "ids AS (SELECT unnest(range((SELECT count(*) FROM base_left))) AS ID)"
 
+
+
+def _random_order(name: str) -> str:
+    """``pos`` and ``ID`` of a generated table: four Feistel rounds, repeated while beyond the table."""
+    drawn = lambda i: f"{_hash(f'{name}:{i}', f'r{i}')} % side"
+    return (
+        "WITH RECURSIVE size AS (SELECT count(*) AS n, ceil(sqrt(count(*)))::BIGINT AS side FROM base_left), "
+        "walk AS (SELECT unnest(range(n)) AS pos, pos AS ID, true AS beyond FROM size UNION ALL "
+        "SELECT pos, r3 * side + r4, r3 * side + r4 >= n FROM (SELECT pos, n, side, ID % side AS r0, "
+        f"(ID // side + {drawn(0)}) % side AS r1, (r0 + {drawn(1)}) % side AS r2, "
+        f"(r1 + {drawn(2)}) % side AS r3, (r2 + {drawn(3)}) % side AS r4 FROM walk, size WHERE beyond)) "
+        "SELECT pos, ID FROM walk WHERE NOT beyond"
+    )
+
+
 GENERATED_BASE_JOIN = (
-    f"WITH {_GENERATED_IDS} SELECT ID, "
+    "SELECT ID, "
     + ", ".join(f"{_hash(m, 'ID')} % 100 AS {m}" for m in MEASURES)
-    + f", row_number() OVER (ORDER BY {_hash('order:left', 'ID')}, ID) - 1 AS pos_left"
-    + f", row_number() OVER (ORDER BY {_hash('order:right', 'ID')}, ID) - 1 AS pos_right FROM ids"
+    + f", l.pos AS pos_left, r.pos AS pos_right FROM ({_random_order('order:left')}) l "
+    + f"JOIN ({_random_order('order:right')}) r USING (ID)"
 )
 
 GENERATED_TARGET = (
@@ -289,10 +304,9 @@ GENERATED_TARGET = (
 )
 
 GENERATED_LEFT_FILE = (
-    f"WITH {_GENERATED_IDS} SELECT "
-    f"row_number() OVER (ORDER BY {_hash('order:left', 'ID')}, ID) - 1 AS row_label, ID, "
+    "SELECT pos AS row_label, ID, "
     + ", ".join(f"{_hash(m, 'ID')} % 100 AS {m}" for m in LEFT_MEASURES)
-    + " FROM ids"
+    + f" FROM ({_random_order('order:left')})"
 )
 
 LABELLED_LEFT = f"SELECT row_number() OVER (ORDER BY ID) - 1 AS row_label, ID, {LEFT} FROM base_left"

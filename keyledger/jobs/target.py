@@ -201,8 +201,7 @@ def bootstrap_base_files(
     left, right = generate.generate_base_tables(spark, n, seed)
     root = f"{run_folder(spark, 'bootstrap_base_files')}/base"
     for name, table in (("numbers1", left), ("numbers2", right)):
-        ordered = table.withColumnRenamed("pos", "row_label").orderBy("row_label")
-        write_labeled_csv(ordered, f"{root}/{name}_{n}.csv")
+        write_labeled_csv(table.withColumnRenamed("pos", "row_label"), f"{root}/{name}_{n}.csv")
     return read_labeled_csv(spark, f"{root}/numbers1_{n}.csv", BASE_FILE_SCHEMAS["numbers1"])
 
 
@@ -375,8 +374,7 @@ def load_base_files(spark: SparkSession, folder: str, seed: int = 42, rows: int
     left, right = generate.generate_base_tables(spark, n, seed)
     root = run_folder(spark, "load_base_files")
     for name, table in (("numbers1", left), ("numbers2", right)):
-        ordered = table.withColumnRenamed("pos", "row_label").orderBy("row_label")
-        write_labeled_csv(ordered, f"{root}/base/{name}_{n}.csv")
+        write_labeled_csv(table.withColumnRenamed("pos", "row_label"), f"{root}/base/{name}_{n}.csv")
     types = {c: LongType() for c in TARGET_COLUMNS}
     read_left = read_delimited(spark, f"{root}/base/numbers1_{n}.csv", types)
     read_right = read_delimited(spark, f"{root}/base/numbers2_{n}.csv", types)

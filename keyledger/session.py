@@ -55,7 +55,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Otherwise a
     private folder is created once per session and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    checkpoint folder, so ``DataFrame.checkpoint`` works too. Executors on
+    other machines could not read it, so a cluster without the setting is an error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -67,6 +68,8 @@ def shared_root(spark: SparkSession) -> str:
     if registered and key not in _FALLBACK_ROOTS:
         return registered.rstrip("/")
     if key not in _FALLBACK_ROOTS:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="keyledger-")
         _FALLBACK_ROOTS[key] = root
         spark.sparkContext.setCheckpointDir(root)

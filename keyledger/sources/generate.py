@@ -9,16 +9,18 @@ SQL engine with ``md5`` can recompute it.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions.hashing import seeded_draw, seeded_hash
 from keyledger.functions.names import KEY, LEFT_MEASURES, MEASURES, RIGHT_MEASURES
-from keyledger.operators.ordering import with_row_index
 
 # Base payload values are integers in [0, PAYLOAD_MODULUS).
 PAYLOAD_MODULUS = 100
+# Four rounds make a Feistel network's output look random in both halves.
+FEISTEL_ROUNDS = 4
 
 
 def key_space_for(base: DataFrame, key: str = KEY) -> int:
@@ -32,6 +34,47 @@ def key_space_for(base: DataFrame, key: str = KEY) -> int:
     return max(1, (4 * (top + 1)) // 3)
 
 
+def random_order(
+    spark: SparkSession, rows: int, seed: int, name: str, position: str = "pos", num_partitions: int | None = None
+) -> DataFrame:
+    """``ID`` of each ``position``: a seeded permutation of ``0..rows-1``, in order of position.
+
+    Each row computes its own ``ID``, so nothing is sorted or shuffled. A
+    Feistel network permutes the numbers below the next square. The few that
+    it sends beyond ``rows`` go through it again until they come back, which
+    keeps every number once. How often that takes is found out beforehand,
+    from the numbers beyond ``rows``: at most about twice the square root.
+    """
+    side = math.isqrt(max(int(rows), 1) - 1) + 1
+
+    def permute(number: Column) -> Column:
+        halves = F.struct(F.floor(number / side).alias("left"), (number % side).alias("right"))
+        mix = lambda half, i: F.struct(
+            half["right"].alias("left"),
+            ((half["left"] + seeded_draw(seed, name, side, i, half["right"])) % side).alias("right"),
+        )
+        # An aggregate computes each round once; chained columns would be inlined again and again.
+        rounds = F.array(*map(F.lit, range(FEISTEL_ROUNDS)))
+        return F.aggregate(rounds, halves, mix, lambda half: half["left"] * side + half["right"])
+
+    # Each time, some numbers come back, until only closed cycles are left, which no row enters.
+    again, beyond, left = 0, spark.range(int(rows), side * side), side * side - int(rows)
+    while left:
+        moved = beyond.select(F.explode(F.array(permute(F.col("id")))).alias("id"))
+        beyond = moved.where(F.col("id") >= rows)
+        still = beyond.count()
+        if still == left:
+            break
+        again, left = again + 1, still
+    first = permute(F.col("id"))
+    home = F.aggregate(
+        F.array(*map(F.lit, range(again))).cast("array<int>"),
+        first,
+        lambda number, _: F.when(number >= rows, permute(number)).otherwise(number),
+    )
+    return spark.range(0, int(rows), 1, num_partitions).select(F.col("id").alias(position), home.alias(KEY))
+
+
 def base_table(
     spark: SparkSession,
     rows: int,
@@ -43,17 +86,13 @@ def base_table(
 ) -> DataFrame:
     """One base extract: ``ID`` in ``0..rows-1`` and uniform integer measures.
 
-    ``position`` is each row's place in the table's seeded random order
-    (hash of ``(seed, order_name, ID)``, ties by ``ID``), a permutation of
-    ``0..rows-1``.
+    Rows come in the table's seeded random order, and ``position`` is a row's
+    place in it.
     """
-    ids = spark.range(0, int(rows), 1, num_partitions).select(F.col("id").alias(KEY))
-    values = ids.select(
-        KEY, *[seeded_draw(seed, m, PAYLOAD_MODULUS, F.col(KEY)).alias(m) for m in measures]
+    order = random_order(spark, rows, seed, order_name, position, num_partitions)
+    return order.select(
+        position, KEY, *[seeded_draw(seed, m, PAYLOAD_MODULUS, F.col(KEY)).alias(m) for m in measures]
     )
-    shuffled = values.withColumn("__kl_order", seeded_hash(seed, order_name, KEY))
-    numbered = with_row_index(shuffled, ["__kl_order", KEY], name=position)
-    return numbered.select(position, KEY, *measures)
 
 
 def generate_base_tables(

@@ -14,7 +14,7 @@ from keyledger.operators.drops import drop_winners, latest_per_key
 from keyledger.operators.keys import KeyViolationError, duplicate_key_values
 from keyledger.operators.upsert import DropKeyError, check_unique_keys, upsert, upsert_columns
 from keyledger.plans.keyed import apply_newest, versioned
-from keyledger.sources.generate import generate_base_tables, generate_daily_delta
+from keyledger.sources.generate import generate_base_tables, generate_daily_delta, random_order
 
 
 def rows(df, order=None):
@@ -246,3 +246,17 @@ def test_generators_do_not_depend_on_partitioning(spark):
     assert rows(a, ["ID"]) == rows(b, ["ID"])
     assert sorted(r.pos for r in a.collect()) == list(range(300))
 
+
+
+def test_random_order_holds_every_number_once_without_a_shuffle(spark):
+    for n in (0, 1, 2, 3, 10, 101, 1_000):
+        order = random_order(spark, n, 7, "order")
+        found = [(r.pos, r.ID) for r in order.collect()]
+        assert [pos for pos, _ in found] == list(range(n))
+        assert sorted(key for _, key in found) == list(range(n))
+    assert "Exchange" not in order._jdf.queryExecution().toString()
+    ids = [key for _, key in found]
+    # In a random order of 1,000, neighbours and own places are met about once, and half the steps go up.
+    assert sum(key == i for i, key in enumerate(ids)) < 10
+    assert sum(abs(a - b) == 1 for a, b in zip(ids, ids[1:])) < 15
+    assert 430 < sum(a < b for a, b in zip(ids, ids[1:])) < 570
