@@ -19,7 +19,7 @@ from keyledger.llm.language_id import UNKNOWN, fit_profiles, identify
 from keyledger.llm.licenses import find_licenses, known_wordings
 from keyledger.llm.near_duplicates import near_duplicates, prefix_depth
 from keyledger.llm.packing import HarmonicBins, packed_pieces, piece_lengths
-from keyledger.llm.surrogates import replace_personal_data
+from keyledger.llm.surrogates import NAMES, replace_personal_data
 from keyledger.llm.token_counts import SIDE, TokenLedger
 from keyledger.llm.url_rules import judge
 from keyledger.llm.vector_search import nearest_embeddings
@@ -238,6 +238,21 @@ def test_long_addresses_and_more_formats(spark):
     assert out[2].startswith("Dr ") and "ghp_" in out[3] and out[4] == texts[4]
 
 
+def test_names_follow_each_other_and_keep_their_gender(spark):
+    # People and addresses are made up for this test.
+    texts = ["Mr John Smith met Mrs Anna Lee.", "Mr Smith left Dr. Anna Smith", "Herr Иван Петров", "Ann@ex.com and ann@ex.com"]
+    texts += [f"Mr {prose(i, 1).capitalize()} came" for i in range(200)]
+    out = [r.text for r in replace_personal_data(docs(spark, texts), "k").orderBy("doc_id").collect()]
+    _, john, smith, _, _, anna, lee = out[0].rstrip(".").split()
+    assert set(john.split("-")) <= set(NAMES["man"]) and set(anna.split("-")) <= set(NAMES["woman"])
+    assert set(smith.split("-")) | set(lee.split("-")) <= set(NAMES["family"])
+    assert out[1] == f"Mr {smith} left Dr. {anna} {smith}"
+    assert out[2] != texts[2] and out[2].startswith("Herr ") and all("а" <= c <= "я" for c in out[2][5:].replace(" ", "").lower())
+    first, _, second = out[3].split()
+    assert first != second and first.lower() == second.lower() and "ann" not in second
+    assert len(set(out[4:])) == len(set(texts[4:]))
+
+
 def test_licenses(spark, empty):
     texts = ["x y\nreleased under the  MIT license!\nz", "Released under the MIT License.", "the MIT", None, ""]
     found = find_licenses(docs(spark, texts)).orderBy("doc_id").collect()
