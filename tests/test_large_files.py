@@ -100,3 +100,14 @@ def test_placed_files_are_read_from_their_location(spark, scratch):
     assert [(r.line_no, r.reason) for r in parsed.rejects.collect()] == [(3, "field_count")]
     one = load_from_location(spark, f"{scratch}/drops/a b/y.csv", ["A", "ID"]).rows.collect()
     assert [(r.ID, r.A) for r in one] == [(6, 7.0)]
+
+
+def test_files_with_another_suffix_are_never_opened(spark, scratch):
+    # Made up: named like a packed file, but plain text, which can't be unpacked.
+    bad = write(f"{scratch}/drops", "b.csv.gz", "ID,A\n3,4\n")
+    write(f"{scratch}/drops", "a.csv", "ID,A\n1,2\n")
+    parsed = load_from_location(spark, f"{scratch}/drops", ["ID", "A"])
+    assert [(r.ID, r.A) for r in parsed.rows.collect()] == [(1, 2.0)]
+    for found in (parsed, load_from_location(spark, bad, ["ID", "A"])):
+        assert [(os.path.basename(r.path), r.reason) for r in found.file_errors.collect()] == [("b.csv.gz", "unknown suffix: 'gz'")]
+    assert load_from_location(spark, bad, ["ID", "A"]).rows.isEmpty()
