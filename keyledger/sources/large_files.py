@@ -19,6 +19,9 @@ from keyledger.operators.sizing import materialize_bounded
 from keyledger.operators.stored import stored
 from keyledger.sources.drop_files import ParsedDrops, parse_delimited
 
+# So many lines share one list of headers.
+BLOCK_LINES = 1_000
+
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every line of the files at ``location``: ``path, split, line_no, line``.
@@ -53,19 +56,21 @@ def is_header(line: Column, key: str = KEY) -> Column:
 def sections(lines: DataFrame, key: str = KEY) -> DataFrame:
     """``lines`` (path, split, line_no, line) with ``section``, the number of the header line that holds for each.
 
-    It is NULL before a file's first header. Within a split the last header is carried
-    on line by line; across splits only each one's last header is.
+    It is NULL before a file's first header. No line is sorted or gathered with others: each block of
+    lines has a short list of the headers in it, and the last one before it.
     """
-    own = F.when(is_header(F.col("line"), key), F.col("line_no"))
-    marked = lines.withColumn("header", own)
-    until = Window.partitionBy("path", "split").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    carried = marked.groupBy("path", "split").agg(F.max("header").alias("last")).select(
-        "path", "split", F.max("last").over(earlier).alias("carried")
+    marked = lines.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES)).withColumn(
+        "header", F.when(is_header(F.col("line"), key), F.col("line_no"))
+    )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marked.groupBy("path", "block").agg(F.max("header").alias("last")).select(
+        "path", "block", F.max("last").over(earlier).alias("carried")
     )
-    here = marked.withColumn("here", F.max("header").over(until))
-    return here.join(materialize_bounded(carried).for_join(), ["path", "split"]).select(
-        "path", "split", "line_no", "line", F.coalesce("here", "carried").alias("section")
+    within = marked.where("header is not null").groupBy("path", "block").agg(F.collect_list("header").alias("headers"))
+    blocks = materialize_bounded(carried.join(within, ["path", "block"], "left"))
+    here = F.array_max(F.filter("headers", lambda header: header <= F.col("line_no")))
+    return marked.join(blocks.for_join(), ["path", "block"]).select(
+        "path", "split", "line_no", "line", F.coalesce(here, "carried").alias("section")
     )
 
 

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from keyledger.sinks.text_files import place_files
+from keyledger.sources import large_files
 from keyledger.sources.landing import load_from_location
 from keyledger.sources.large_files import load_concatenated, read_numbered_lines
 from keyledger.sources.mixed_files import read_mixed_files
@@ -70,6 +71,16 @@ def test_headers_hold_until_the_next_one(spark, scratch, small_splits, split):
     assert rejects == {1: ("all.csv", "no_header"), 4: ("all.csv", "not_a_number"), 6: ("all.csv", "field_count")}
 
 
+def test_sections_are_found_without_moving_lines(spark, scratch, small_splits, monkeypatch):
+    monkeypatch.setattr(large_files, "BLOCK_LINES", 7)
+    headers = [3, 4, 6, 7, 30, 140]
+    text = "".join("ID,A\n" if i in headers else f"{i},1\n" for i in range(1, 200))
+    found = large_files.sections(read_numbered_lines(spark, write(scratch, "all.csv", text)))
+    assert {r.line_no: r.section for r in found.collect()} == {i: max((h for h in headers if h <= i), default=None) for i in range(1, 200)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_types_come_from_all_files(spark, scratch):
     first = 'id,text,n,ok,none,code\n1,"a ""b"",\n c ",1,True,,007\n2,NA,,False,NaN,8\n'
     second = "code,ok,n,text,id\nx,,1.5, y ,3\n"
