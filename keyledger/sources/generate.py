@@ -1,7 +1,7 @@
 """Reproducible generators for base extracts and daily change drops.
 
-Every generated value is a hash of ``(seed, column name, id)``, computed by
-Spark expressions over ``spark.range``. The output is therefore identical
+Every generated value is a hash of ``(seed, column name, id)``, computed for
+batches of ``spark.range`` at once. The output is therefore identical
 for the same seed whatever the number of partitions or executors, and any
 SQL engine with ``md5`` can recompute it.
 """
@@ -10,17 +10,24 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.hashing import seeded_draw, seeded_hash
+from keyledger.functions.draws import seeded_draws
+from keyledger.functions.hashing import seeded_draw
 from keyledger.functions.names import KEY, LEFT_MEASURES, MEASURES, RIGHT_MEASURES
 
 # Base payload values are integers in [0, PAYLOAD_MODULUS).
 PAYLOAD_MODULUS = 100
 # Four rounds make a Feistel network's output look random in both halves.
 FEISTEL_ROUNDS = 4
+# Longer arrays take less time for each number; Spark's batches have 10,000 rows by default.
+BATCHES_AT_ONCE = 8
 
 
 def key_space_for(base: DataFrame, key: str = KEY) -> int:
@@ -34,45 +41,22 @@ def key_space_for(base: DataFrame, key: str = KEY) -> int:
     return max(1, (4 * (top + 1)) // 3)
 
 
-def random_order(
-    spark: SparkSession, rows: int, seed: int, name: str, position: str = "pos", num_partitions: int | None = None
-) -> DataFrame:
-    """``ID`` of each ``position``: a seeded permutation of ``0..rows-1``, in order of position.
+def _permuted(numbers: np.ndarray, rows: int, seed: int, name: str) -> np.ndarray:
+    """Where a seeded permutation of ``0..rows-1`` sends ``numbers``.
 
-    Each row computes its own ``ID``, so nothing is sorted or shuffled. A
-    Feistel network permutes the numbers below the next square. The few that
+    A Feistel network permutes the numbers below the next square. The few that
     it sends beyond ``rows`` go through it again until they come back, which
-    keeps every number once. How often that takes is found out beforehand,
-    from the numbers beyond ``rows``: at most about twice the square root.
+    keeps every number once.
     """
-    side = math.isqrt(max(int(rows), 1) - 1) + 1
-
-    def permute(number: Column) -> Column:
-        halves = F.struct(F.floor(number / side).alias("left"), (number % side).alias("right"))
-        mix = lambda half, i: F.struct(
-            half["right"].alias("left"),
-            ((half["left"] + seeded_draw(seed, name, side, i, half["right"])) % side).alias("right"),
-        )
-        # An aggregate computes each round once; chained columns would be inlined again and again.
-        rounds = F.array(*map(F.lit, range(FEISTEL_ROUNDS)))
-        return F.aggregate(rounds, halves, mix, lambda half: half["left"] * side + half["right"])
-
-    # Each time, some numbers come back, until only closed cycles are left, which no row enters.
-    again, beyond, left = 0, spark.range(int(rows), side * side), side * side - int(rows)
-    while left:
-        moved = beyond.select(F.explode(F.array(permute(F.col("id")))).alias("id"))
-        beyond = moved.where(F.col("id") >= rows)
-        still = beyond.count()
-        if still == left:
-            break
-        again, left = again + 1, still
-    first = permute(F.col("id"))
-    home = F.aggregate(
-        F.array(*map(F.lit, range(again))).cast("array<int>"),
-        first,
-        lambda number, _: F.when(number >= rows, permute(number)).otherwise(number),
-    )
-    return spark.range(0, int(rows), 1, num_partitions).select(F.col("id").alias(position), home.alias(KEY))
+    side = math.isqrt(max(rows, 1) - 1) + 1
+    out, away = numbers.copy(), np.arange(len(numbers))
+    while len(away):
+        left, right = np.divmod(out[away], side)
+        for i in range(FEISTEL_ROUNDS):
+            left, right = right, (left + seeded_draws(seed, [f"{name}:{i}"], side, right)[0]) % side
+        out[away] = left * side + right
+        away = away[out[away] >= rows]
+    return out
 
 
 def base_table(
@@ -87,12 +71,27 @@ def base_table(
     """One base extract: ``ID`` in ``0..rows-1`` and uniform integer measures.
 
     Rows come in the table's seeded random order, and ``position`` is a row's
-    place in it.
+    place in it. Each row computes its own ``ID`` and values, so nothing is
+    sorted or shuffled.
     """
-    order = random_order(spark, rows, seed, order_name, position, num_partitions)
-    return order.select(
-        position, KEY, *[seeded_draw(seed, m, PAYLOAD_MODULUS, F.col(KEY)).alias(m) for m in measures]
-    )
+    rows, columns = int(rows), [position, KEY, *measures]
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
+            places = np.concatenate([batch.column(0).to_numpy() for batch in some])
+            ids = _permuted(places, rows, seed, order_name)
+            values = seeded_draws(seed, measures, PAYLOAD_MODULUS, ids)
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (places, ids, *values)], names=columns)
+
+    return spark.range(0, rows, 1, num_partitions).mapInArrow(fill, ", ".join(f"`{c}` long" for c in columns))
+
+
+def random_order(
+    spark: SparkSession, rows: int, seed: int, name: str, position: str = "pos", num_partitions: int | None = None
+) -> DataFrame:
+    """``ID`` of each ``position``: a seeded permutation of ``0..rows-1``, in order of position."""
+    return base_table(spark, rows, [], seed, name, position, num_partitions)
 
 
 def generate_base_tables(

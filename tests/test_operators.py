@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyledger.functions.draws import seeded_draws
+from keyledger.functions.hashing import seeded_draw
 from keyledger.functions.numeric import round_to_long
 from keyledger.operators import columns, joins, ordering
 from keyledger.operators.columns import UnknownColumnError
@@ -240,6 +243,21 @@ def test_generators_match_published_hash_values(spark):
     assert all(v == 0.0 for r in delta.collect() for v in r[2:])
 
 
+def test_array_draws_equal_column_draws(spark):
+    ids = [0, 9, 10, 99, 100, 12345, 10**9, 2**62]
+    frame = spark.createDataFrame([(i,) for i in ids], "id long")
+    # The last name makes a message longer than one block of MD5.
+    names = ["A", "B", "order:3", "n" * 50]
+    columns = frame.select("id", *[seeded_draw(42, n, 1_000_003, F.col("id")).alias(n) for n in names]).orderBy("id").collect()
+    found = seeded_draws(42, names, 1_000_003, np.array(ids))
+    assert [list(r)[1:] for r in columns] == found.T.tolist()
+
+
+def test_base_tables_are_drawn_in_arrays(spark):
+    plan = generate_base_tables(spark, 10)[0]._jdf.queryExecution().toString()
+    assert "md5" not in plan and "Exchange" not in plan
+
+
 def test_generators_do_not_depend_on_partitioning(spark):
     a, _ = generate_base_tables(spark, 300, seed=7, num_partitions=1)
     b, _ = generate_base_tables(spark, 300, seed=7, num_partitions=5)
